@@ -109,9 +109,11 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
     usd_sum = _dsum(usd)
     usd_max = F.greatest(*usd, F.lit(0).cast("decimal(38,6)")) if usd else F.lit(0)
     all_value = F.when(F.col("v.agg_max"), usd_max).otherwise(usd_sum)
-    scope_value = all_value
+    scope_value, scope_sum, scope_max = all_value, usd_sum, usd_max
     for i in range(len(codes)):
         scope_value = F.when(idx == i, usd[i]).otherwise(scope_value)
+        scope_sum = F.when(idx == i, usd[i]).otherwise(scope_sum)
+        scope_max = F.when(idx == i, usd[i]).otherwise(scope_max)
 
     impl_all = _dsum(impl)
     sub3_all = _dsum(subm) * F.lit(36).cast("decimal(10,0)")
@@ -143,6 +145,8 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
         "profile_id",
         "ord",
         scope_value.alias("impact_dec"),
+        scope_sum.alias("impact_sum_dec"),
+        scope_max.alias("impact_max_dec"),
         impl_share.alias("impl_share"),
         sub_share.alias("sub_share"),
         n_rows.alias("n_ratings"),
@@ -235,7 +239,14 @@ def ranked_matrix(scored: DataFrame) -> DataFrame:
         .when(hi_y, F.col("v.label_lh"))
         .otherwise(F.col("v.label_ll")),
     )
-    return r.withColumn("quadrant", quadrant).drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
+    key = F.when(
+        F.col("has_data"),
+        F.when(hi_x & hi_y, F.lit("high_impact_high_feas"))
+        .when(hi_x, F.lit("high_impact_low_feas"))
+        .when(hi_y, F.lit("low_impact_high_feas"))
+        .otherwise(F.lit("low_impact_low_feas")),
+    )
+    return r.withColumn("quadrant", quadrant).withColumn("quadrant_key", key).drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
 
 
 MATRIX_COLUMNS = ("scope", "profile_id", "impact_usd", "impact_score", "feasibility", "has_data", "quadrant")
@@ -248,10 +259,12 @@ def score_views(
     codes: list[str],
     scenarios: list[Scenario] | None = None,
     modes: list[str] | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Full scoring for the given scenarios × modes (each scenario's own mode by default)."""
     scenarios = scenarios or [DEFAULT]
-    facts = profile_facts(profiles, country_data, feasibility, codes)
+    if facts is None:
+        facts = profile_facts(profiles, country_data, feasibility, codes)
     return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)))
 
 
