@@ -90,52 +90,74 @@ def _dsum(terms: list[Column]) -> Column:
 def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
     """Per (view, scope, profile): impact (exact), rating means and feasibility.
 
-    ``facts`` is ``profile_facts``. No window yet; rows are independent.
+    ``facts`` is ``profile_facts``. No window yet; rows are independent. The
+    work is staged so that per-profile amounts are computed once before the
+    explode over views and scopes, and every stage stays a small expression.
     """
-    x = facts.select("*", F.explode(views).alias("v")).select("*", F.explode(_scope_literals(codes)).alias("s"))
+    n_codes = len(codes)
+    slots = [(i, t) for i in range(n_codes) for t in PROJECT_TYPES]
+
+    # Per profile: revenue per country, the 3-year revenue mix, and rating slots.
+    impl = [impl_revenue(f"cell_{i}.sites_nominal", f"cell_{i}.impl_addressable_pct", f"cell_{i}.impl_avg_ticket_usd") for i in range(n_codes)]
+    subm = [sub_revenue_monthly(f"cell_{i}.sites_nominal", f"cell_{i}.sub_addressable_pct", f"cell_{i}.sub_arpu_monthly_usd") for i in range(n_codes)]
+    pre = facts.select(
+        "profile_id",
+        "ord",
+        *[impl[i].alias(f"_impl_{i}") for i in range(n_codes)],
+        *[subm[i].alias(f"_subm_{i}") for i in range(n_codes)],
+        *[F.col(f"rate_{i}_{t}").isNotNull().cast("int").alias(f"_has_{i}_{t}") for i, t in slots],
+        *[F.col(f"rate_{i}_{t}.{k}").alias(f"_v_{i}_{t}_{k}") for i, t in slots for k in RATING_INPUTS],
+    )
+    impl_all = _dsum([F.col(f"_impl_{i}") for i in range(n_codes)])
+    sub3_all = _dsum([F.col(f"_subm_{i}") for i in range(n_codes)]) * F.lit(36).cast("decimal(10,0)")
+    pre = pre.withColumn("_mix_impl", impl_all).withColumn("_mix_total", impl_all + sub3_all)
+    pre = pre.withColumn(
+        "impl_share",
+        F.when(F.col("_mix_total") == 0, F.lit(0.5)).otherwise(F.col("_mix_impl").cast("double") / F.col("_mix_total").cast("double")),
+    ).withColumn("sub_share", F.lit(1.0) - F.col("impl_share"))
+
+    x = pre.select("*", F.explode(views).alias("v")).select("*", F.explode(_scope_literals(codes)).alias("s"))
     mode = F.col("v.mode")
     idx = F.col("s.scope_idx")
 
-    # Revenue per country under the view's mode and horizon, and the all-country mix at 3 years.
-    impl = [impl_revenue(f"cell_{i}.sites_nominal", f"cell_{i}.impl_addressable_pct", f"cell_{i}.impl_avg_ticket_usd") for i in range(len(codes))]
-    subm = [sub_revenue_monthly(f"cell_{i}.sites_nominal", f"cell_{i}.sub_addressable_pct", f"cell_{i}.sub_arpu_monthly_usd") for i in range(len(codes))]
+    # Revenue per country under the view's mode and horizon.
     months = F.col("v.months").cast("decimal(10,0)")
-    usd = [
-        F.when(mode == "implementation_only", impl[i])
-        .when(mode == "subscription_only", subm[i] * months)
-        .otherwise(impl[i] + subm[i] * months)
-        for i in range(len(codes))
-    ]
+    x = x.select(
+        "*",
+        *[
+            F.when(mode == "implementation_only", F.col(f"_impl_{i}"))
+            .when(mode == "subscription_only", F.col(f"_subm_{i}") * months)
+            .otherwise(F.col(f"_impl_{i}") + F.col(f"_subm_{i}") * months)
+            .alias(f"_usd_{i}")
+            for i in range(n_codes)
+        ],
+    )
+    usd = [F.col(f"_usd_{i}") for i in range(n_codes)]
     usd_sum = _dsum(usd)
-    usd_max = F.greatest(*usd, F.lit(0).cast("decimal(38,6)")) if usd else F.lit(0)
-    all_value = F.when(F.col("v.agg_max"), usd_max).otherwise(usd_sum)
-    scope_value, scope_sum, scope_max = all_value, usd_sum, usd_max
-    for i in range(len(codes)):
-        scope_value = F.when(idx == i, usd[i]).otherwise(scope_value)
+    usd_max = F.greatest(*usd, F.lit(0).cast("decimal(38,6)"))
+    scope_sum, scope_max = usd_sum, usd_max
+    for i in range(n_codes):
         scope_sum = F.when(idx == i, usd[i]).otherwise(scope_sum)
         scope_max = F.when(idx == i, usd[i]).otherwise(scope_max)
 
-    impl_all = _dsum(impl)
-    sub3_all = _dsum(subm) * F.lit(36).cast("decimal(10,0)")
-    mix_total = impl_all + sub3_all
-    impl_share = F.when(mix_total == 0, F.lit(0.5)).otherwise(impl_all.cast("double") / mix_total.cast("double"))
-    sub_share = F.when(mix_total == 0, F.lit(0.5)).otherwise(F.lit(1.0) - impl_share)
-
     # Rating sums and counts over the view's slice.
     def included(i: int, t: str) -> Column:
         in_scope = (idx == -1) | (idx == i)
         excluded_mode = "subscription_only" if t == "implementation" else "implementation_only"
         return in_scope & (mode != excluded_mode)
 
-    slots = [(i, t) for i in range(len(codes)) for t in PROJECT_TYPES]
-    n_rows = _dsum([F.when(included(i, t) & F.col(f"rate_{i}_{t}").isNotNull(), 1).otherwise(0) for i, t in slots])
-    means = {}
+    inc = {(i, t): F.col(f"_inc_{i}_{t}") for i, t in slots}
+    x = x.select("*", *[included(i, t).alias(f"_inc_{i}_{t}") for i, t in slots])
+    aggs = [
+        scope_sum.alias("impact_sum_dec"),
+        scope_max.alias("impact_max_dec"),
+        _dsum([F.when(inc[s_], F.col(f"_has_{s_[0]}_{s_[1]}")).otherwise(0) for s_ in slots]).alias("n_ratings"),
+    ]
     for k in RATING_INPUTS:
-        vals = [F.col(f"rate_{i}_{t}.{k}") for i, t in slots]
-        s = _dsum([F.when(included(i, t) & v.isNotNull(), v).otherwise(F.lit(0).cast("decimal(3,1)")) for (i, t), v in zip(slots, vals)])
-        n = _dsum([F.when(included(i, t) & v.isNotNull(), 1).otherwise(0) for (i, t), v in zip(slots, vals)])
-        means[k] = F.when(n > 0, s.cast("double") / n)
-
+        vals = {s_: F.col(f"_v_{s_[0]}_{s_[1]}_{k}") for s_ in slots}
+        total = _dsum([F.when(inc[s_] & vals[s_].isNotNull(), vals[s_]).otherwise(F.lit(0).cast("decimal(3,1)")) for s_ in slots])
+        count = _dsum([F.when(inc[s_] & vals[s_].isNotNull(), 1).otherwise(0) for s_ in slots])
+        aggs += [total.alias(f"_sum_{k}"), count.alias(f"_cnt_{k}")]
     y = x.select(
         F.col("v.view_id").alias("view_id"),
         F.col("v.scenario_id").alias("scenario_id"),
@@ -144,18 +166,17 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
         F.col("s.scope_idx").alias("scope_idx"),
         "profile_id",
         "ord",
-        scope_value.alias("impact_dec"),
-        scope_sum.alias("impact_sum_dec"),
-        scope_max.alias("impact_max_dec"),
-        impl_share.alias("impl_share"),
-        sub_share.alias("sub_share"),
-        n_rows.alias("n_ratings"),
-        *[means[k].alias(k) for k in RATING_INPUTS],
+        "impl_share",
+        "sub_share",
         "v",
+        *aggs,
     )
-    return y.withColumn("impact_usd", F.col("impact_dec").cast("double")).withColumn(
-        "feasibility", feasibility_expr()
-    )
+    y = y.select(
+        "*",
+        F.when(F.col("v.agg_max") & (F.col("scope_idx") == -1), F.col("impact_max_dec")).otherwise(F.col("impact_sum_dec")).alias("impact_dec"),
+        *[F.when(F.col(f"_cnt_{k}") > 0, F.col(f"_sum_{k}").cast("double") / F.col(f"_cnt_{k}")).alias(k) for k in RATING_INPUTS],
+    ).drop(*[f"_sum_{k}" for k in RATING_INPUTS], *[f"_cnt_{k}" for k in RATING_INPUTS])
+    return y.withColumn("impact_usd", F.col("impact_dec").cast("double")).withColumn("feasibility", feasibility_expr())
 
 
 def oriented_inputs() -> dict[str, Column]:
