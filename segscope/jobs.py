@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from segscope.functions.dims import country_codes
 from segscope.operators import composition, edits, identity, proposals, quality, reshape, rollups, sizing
 from segscope.operators.scenarios import resolve_scenarios as resolve_scenario_table
+from segscope.operators.scoring import rank_strategy
 from segscope.operators.scenarios import validate_scenarios as validate_scenario_table
 from segscope.plans import imports, matrix
 from segscope.plans.model import Model
@@ -268,13 +269,13 @@ def market_shares(spark, base_dir):
 def mosaic_by_country(spark, base_dir):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
-    return composition.mosaic_by_country(_full_values(m), m.profiles, t.countries)
+    return composition.mosaic_by_country(_full_values(m), m.profiles, t.countries, rank_strategy(m.profiles, 1))
 
 
 def mosaic_by_profile(spark, base_dir):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
-    return composition.mosaic_by_profile(_full_values(m), m.profiles, t.countries)
+    return composition.mosaic_by_profile(_full_values(m), m.profiles, t.countries, rank_strategy(m.profiles, 1))
 
 
 def top_profiles(spark, base_dir):

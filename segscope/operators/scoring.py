@@ -209,15 +209,54 @@ def feasibility_expr() -> Column:
     return F.when(wsum != 0, clamp(total / wsum, 1, 7))
 
 
-def ranked_matrix(scored: DataFrame) -> DataFrame:
-    """Impact score, scorable flag, exact medians and quadrant for every scored row."""
+# Views larger than this many rows are ranked in range buckets instead of one window task.
+BUCKET_RANK_ROWS = 5_000_000
+
+
+def _impact_score(pos: Column, n: Column, max_usd: Column) -> Column:
+    v = F.col("impact_usd")
+    big_m = F.greatest(max_usd, F.lit(1.0))
+    norm = F.col("v.normalization")
+    quantile = F.when(n == 1, F.lit(5.5)).otherwise(F.lit(1.0) + F.lit(9.0) * pos / (n - 1))
+    linear = unit_to_score(v / big_m)
+    log = unit_to_score(F.log10(v + F.lit(1.0)) / F.log10(big_m + F.lit(1.0)))
+    return F.when(norm == "quantile", quantile).when(norm == "linear", linear).otherwise(log)
+
+
+def _is_middle(pos: Column, n: Column) -> Column:
+    """Position is one of the (one or two) middle positions of n sorted values."""
+    return (pos == F.floor((n - 1) / 2)) | (pos == F.floor(n / 2))
+
+
+def _classify(r: DataFrame) -> DataFrame:
+    """Thresholds (medians or manual values) and the quadrant of every scorable row."""
+    use_median = (F.col("v.thresholds_mode") == "median") & (F.col("_hd_n") > 0)
+    r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(F.col("v.threshold_impact")))
+    r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(F.col("v.threshold_feasibility")))
+    hi_x = F.col("impact_score") >= F.col("threshold_x")
+    hi_y = F.col("feasibility") >= F.col("threshold_y")
+
+    def pick(hh, hl, lh, ll):
+        return F.when(F.col("has_data"), F.when(hi_x & hi_y, hh).when(hi_x, hl).when(hi_y, lh).otherwise(ll))
+
+    r = r.withColumn("quadrant", pick(F.col("v.label_hh"), F.col("v.label_hl"), F.col("v.label_lh"), F.col("v.label_ll")))
+    r = r.withColumn(
+        "quadrant_key",
+        pick(
+            F.lit("high_impact_high_feas"), F.lit("high_impact_low_feas"), F.lit("low_impact_high_feas"), F.lit("low_impact_low_feas")
+        ),
+    )
+    return r.drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
+
+
+def _ranked_by_window(r: DataFrame) -> DataFrame:
+    """One window per view: fine while a view fits comfortably in one task."""
     part = ["view_id", "scope"]
     by_impact = Window.partitionBy(*part).orderBy(F.col("impact_dec").asc(), F.col("ord").asc())
     whole = by_impact.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = by_impact.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hd = (F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0)).cast("int")
-
-    r = scored.withColumn("has_data", hd == 1).select(
+    hd = F.col("has_data").cast("int")
+    r = r.select(
         "*",
         (F.row_number().over(by_impact) - 1).alias("_pos"),
         F.count(F.lit(1)).over(whole).alias("_n"),
@@ -225,49 +264,52 @@ def ranked_matrix(scored: DataFrame) -> DataFrame:
         (F.sum(hd).over(running) - 1).alias("_hd_pos"),
         F.sum(hd).over(whole).alias("_hd_n"),
     )
-    v = F.col("impact_usd")
-    big_m = F.greatest(F.col("_max"), F.lit(1.0))
-    norm = F.col("v.normalization")
-    quantile = F.when(F.col("_n") == 1, F.lit(5.5)).otherwise(
-        F.lit(1.0) + F.lit(9.0) * F.col("_pos") / (F.col("_n") - 1)
-    )
-    linear = unit_to_score(v / big_m)
-    log = unit_to_score(F.log10(v + F.lit(1.0)) / F.log10(big_m + F.lit(1.0)))
-    r = r.withColumn(
-        "impact_score", F.when(norm == "quantile", quantile).when(norm == "linear", linear).otherwise(log)
-    )
-
-    lo = F.floor((F.col("_hd_n") - 1) / 2)
-    hi = F.floor(F.col("_hd_n") / 2)
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
     by_feas = Window.partitionBy(*part).orderBy(F.col("has_data").desc(), F.col("feasibility").asc())
     unordered = Window.partitionBy(*part)
     r = r.withColumn("_fpos", F.row_number().over(by_feas) - 1)
-    mid_x = F.col("has_data") & ((F.col("_hd_pos") == lo) | (F.col("_hd_pos") == hi))
-    mid_y = F.col("has_data") & ((F.col("_fpos") == lo) | (F.col("_fpos") == hi))
-    r = r.withColumn("_x_med", F.avg(F.when(mid_x, F.col("impact_score"))).over(unordered)).withColumn(
-        "_y_med", F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered)
-    )
-    use_median = (F.col("v.thresholds_mode") == "median") & (F.col("_hd_n") > 0)
-    tx = F.when(use_median, F.col("_x_med")).otherwise(F.col("v.threshold_impact"))
-    ty = F.when(use_median, F.col("_y_med")).otherwise(F.col("v.threshold_feasibility"))
-    r = r.withColumn("threshold_x", tx).withColumn("threshold_y", ty)
-    hi_x = F.col("impact_score") >= F.col("threshold_x")
-    hi_y = F.col("feasibility") >= F.col("threshold_y")
-    quadrant = F.when(
-        F.col("has_data"),
-        F.when(hi_x & hi_y, F.col("v.label_hh"))
-        .when(hi_x, F.col("v.label_hl"))
-        .when(hi_y, F.col("v.label_lh"))
-        .otherwise(F.col("v.label_ll")),
-    )
-    key = F.when(
-        F.col("has_data"),
-        F.when(hi_x & hi_y, F.lit("high_impact_high_feas"))
-        .when(hi_x, F.lit("high_impact_low_feas"))
-        .when(hi_y, F.lit("low_impact_high_feas"))
-        .otherwise(F.lit("low_impact_low_feas")),
+    mid_x = F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))
+    mid_y = F.col("has_data") & _is_middle(F.col("_fpos"), F.col("_hd_n"))
+    r = r.withColumn("_x_med", F.avg(F.when(mid_x, F.col("impact_score"))).over(unordered))
+    return r.withColumn("_y_med", F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered))
+
+
+def _ranked_by_buckets(r: DataFrame) -> DataFrame:
+    """Range-bucketed positions: no task ever holds a whole view."""
+    from segscope.operators.ranking import bucketed_positions
+
+    part = ["view_id", "scope"]
+    r = bucketed_positions(r, part, [F.col("impact_dec").asc(), F.col("ord").asc()], value=F.col("has_data").cast("int"))
+    r = r.withColumnRenamed("_before", "_hd_pos").withColumnRenamed("_total", "_hd_n")
+    maxima = r.groupBy(*part).agg(F.max("impact_usd").alias("_max"))
+    r = r.join(maxima, part)
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
+    x_med = r.where(F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))).groupBy(*part).agg(
+        F.avg("impact_score").alias("_x_med")
     )
-    return r.withColumn("quadrant", quadrant).withColumn("quadrant_key", key).drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
+    scorable = r.where(F.col("has_data")).select(*part, "profile_id", "feasibility")
+    f = bucketed_positions(scorable, part, [F.col("feasibility").asc(), F.col("profile_id").asc()])
+    y_med = f.where(_is_middle(F.col("_pos"), F.col("_n"))).groupBy(*part).agg(F.avg("feasibility").alias("_y_med"))
+    return r.join(x_med, part, "left").join(y_med, part, "left")
+
+
+def ranked_matrix(scored: DataFrame, strategy: str = "window") -> DataFrame:
+    """Impact score, scorable flag, exact medians and quadrant for every scored row.
+
+    ``strategy`` is ``window`` (one sort per view) or ``buckets`` (range
+    buckets with offsets, for views too large for one task).
+    """
+    r = scored.withColumn("has_data", F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0))
+    r = _ranked_by_buckets(r) if strategy == "buckets" else _ranked_by_window(r)
+    return _classify(r)
+
+
+def rank_strategy(profiles: DataFrame, n_views: int) -> str:
+    """``buckets`` when a view would exceed ``BUCKET_RANK_ROWS`` rows, else ``window``.
+
+    Counting profiles reads only Parquet footers.
+    """
+    return "buckets" if profiles.count() > BUCKET_RANK_ROWS else "window"
 
 
 MATRIX_COLUMNS = ("scope", "profile_id", "impact_usd", "impact_score", "feasibility", "has_data", "quadrant")
@@ -281,12 +323,19 @@ def score_views(
     scenarios: list[Scenario] | None = None,
     modes: list[str] | None = None,
     facts: DataFrame | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
-    """Full scoring for the given scenarios × modes (each scenario's own mode by default)."""
+    """Full scoring for the given scenarios × modes (each scenario's own mode by default).
+
+    ``strategy`` picks how views are ranked (see ``ranked_matrix``); ``auto``
+    chooses buckets once a view is larger than ``BUCKET_RANK_ROWS``.
+    """
     scenarios = scenarios or [DEFAULT]
     if facts is None:
         facts = profile_facts(profiles, country_data, feasibility, codes)
-    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)))
+    if strategy == "auto":
+        strategy = rank_strategy(profiles if profiles is not None else facts, len(scenarios))
+    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)), strategy)
 
 
 def priority_matrix(

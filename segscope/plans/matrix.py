@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from segscope.functions.expressions import MODES, RATING_INPUTS, money_label, rating_label
 from segscope.operators.scenarios import DEFAULT, Scenario, collect_scenarios, resolve_scenarios
-from segscope.operators.scoring import MATRIX_COLUMNS, ranked_matrix, score_views, scored_rows, view_literals
+from segscope.operators.ranking import bucketed_positions
+from segscope.operators.scoring import MATRIX_COLUMNS, rank_strategy, score_views, scored_rows, view_literals
 from segscope.plans.model import Model
 
 
 def _views(model: Model, scenarios=None, modes=None) -> DataFrame:
-    return score_views(None, None, None, model.codes, scenarios or [DEFAULT], modes, facts=model.facts)
+    return score_views(
+        model.profiles, None, None, model.codes, scenarios or [DEFAULT], modes, facts=model.facts, strategy=model.rank_strategy
+    )
 
 
 def _rows(model: Model, scenarios=None, modes=None) -> DataFrame:
@@ -48,7 +51,12 @@ def normalized_impact(model: Model, method: str) -> DataFrame:
 def rank_profiles(model: Model) -> DataFrame:
     """Rank by summed mode-full impact per scope, descending; ties keep manifest order."""
     r = _rows(model)
-    w = Window.partitionBy("scope").orderBy(F.col("impact_dec").desc(), F.col("ord").asc())
+    order = [F.col("impact_dec").desc(), F.col("ord").asc()]
+    strategy = model.rank_strategy if model.rank_strategy != "auto" else rank_strategy(model.profiles, 1)
+    if strategy == "buckets":
+        ranked = bucketed_positions(r, ["scope"], order)
+        return ranked.select("scope", "profile_id", "impact_usd", (F.col("_pos") + 1).cast("int").alias("rank"))
+    w = Window.partitionBy("scope").orderBy(*order)
     return r.select("scope", "profile_id", "impact_usd", F.row_number().over(w).cast("int").alias("rank"))
 
 

@@ -17,6 +17,7 @@ class Model:
     country_data: DataFrame
     feasibility: DataFrame
     codes: list[str]
+    rank_strategy: str = "auto"
 
     @classmethod
     def from_tables(cls, tables) -> "Model":
@@ -41,6 +42,12 @@ class Model:
         return profile_facts(self.profiles, self.country_data, self.feasibility, self.codes)
 
     def replace(self, **kw) -> "Model":
-        d = dict(profiles=self.profiles, country_data=self.country_data, feasibility=self.feasibility, codes=self.codes)
+        d = dict(
+            profiles=self.profiles,
+            country_data=self.country_data,
+            feasibility=self.feasibility,
+            codes=self.codes,
+            rank_strategy=self.rank_strategy,
+        )
         d.update(kw)
         return Model(**d)
