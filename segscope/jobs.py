@@ -491,8 +491,10 @@ def clean_edits(spark, base_dir):
 
 def apply_edits(spark, base_dir, dest: str | None = None):
     """Apply the whole edit feed; write new table snapshots, rejects and the audit log."""
-    _, _, out = _edit_run(spark, base_dir)
     dest = dest or _run_folder(spark, "edits")
+    t = _tables(spark, base_dir)
+    tabs = {n: t[n] for n in edits.EDITABLE_TABLES}
+    out = edits.apply_edits(t.edits, tabs, edits.field_registry(spark), stage_dir=f"{dest}/stage")
     for n in edits.EDITABLE_TABLES:
         out[n].write.mode("overwrite").parquet(f"{dest}/{n}")
     out["rejects"].write.mode("overwrite").parquet(f"{dest}/rejects")

@@ -90,75 +90,90 @@ def _dsum(terms: list[Column]) -> Column:
 def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
     """Per (view, scope, profile): impact (exact), rating means and feasibility.
 
-    ``facts`` is ``profile_facts``. No window yet; rows are independent. The
-    work is staged so that per-profile amounts are computed once before the
-    explode over views and scopes, and every stage stays a small expression.
+    ``facts`` is ``profile_facts``. No window yet; rows are independent. Each
+    profile row first gets one struct per scope holding that scope's revenue
+    and, per rating input and project type, the sum and count of its ratings
+    (for ``all``, summed over countries). Exploding those structs and the views
+    leaves only a few additions per output row: the mode picks project types
+    and revenue kinds, and the feasibility is a weighted mean of five means.
     """
     n_codes = len(codes)
-    slots = [(i, t) for i in range(n_codes) for t in PROJECT_TYPES]
+    zero_r = F.lit(0).cast("decimal(3,1)")
 
-    # Per profile: revenue per country, the 3-year revenue mix, and rating slots.
     impl = [impl_revenue(f"cell_{i}.sites_nominal", f"cell_{i}.impl_addressable_pct", f"cell_{i}.impl_avg_ticket_usd") for i in range(n_codes)]
     subm = [sub_revenue_monthly(f"cell_{i}.sites_nominal", f"cell_{i}.sub_addressable_pct", f"cell_{i}.sub_arpu_monthly_usd") for i in range(n_codes)]
+    slot_cols = []
+    for i in range(n_codes):
+        for t in PROJECT_TYPES:
+            slot_cols.append(F.col(f"rate_{i}_{t}").isNotNull().cast("int").alias(f"_has_{i}_{t}"))
+            for k in RATING_INPUTS:
+                v = F.col(f"rate_{i}_{t}.{k}")
+                slot_cols.append(F.coalesce(v, zero_r).alias(f"_s_{i}_{t}_{k}"))
+                slot_cols.append(v.isNotNull().cast("int").alias(f"_c_{i}_{t}_{k}"))
     pre = facts.select(
         "profile_id",
         "ord",
         *[impl[i].alias(f"_impl_{i}") for i in range(n_codes)],
         *[subm[i].alias(f"_subm_{i}") for i in range(n_codes)],
-        *[F.col(f"rate_{i}_{t}").isNotNull().cast("int").alias(f"_has_{i}_{t}") for i, t in slots],
-        *[F.col(f"rate_{i}_{t}.{k}").alias(f"_v_{i}_{t}_{k}") for i, t in slots for k in RATING_INPUTS],
+        *slot_cols,
     )
-    impl_all = _dsum([F.col(f"_impl_{i}") for i in range(n_codes)])
-    sub3_all = _dsum([F.col(f"_subm_{i}") for i in range(n_codes)]) * F.lit(36).cast("decimal(10,0)")
-    pre = pre.withColumn("_mix_impl", impl_all).withColumn("_mix_total", impl_all + sub3_all)
-    pre = pre.withColumn(
-        "impl_share",
-        F.when(F.col("_mix_total") == 0, F.lit(0.5)).otherwise(F.col("_mix_impl").cast("double") / F.col("_mix_total").cast("double")),
+
+    def scope_struct(name: str, idx: int, countries: list[int]) -> Column:
+        fields = [
+            F.lit(name).alias("scope"),
+            F.lit(idx).alias("scope_idx"),
+            _dsum([F.col(f"_impl_{i}") for i in countries]).alias("impl"),
+            _dsum([F.col(f"_subm_{i}") for i in countries]).alias("subm"),
+        ]
+        for t in PROJECT_TYPES:
+            fields.append(_dsum([F.col(f"_has_{i}_{t}") for i in countries]).alias(f"n_{t}"))
+            for k in RATING_INPUTS:
+                fields.append(_dsum([F.col(f"_s_{i}_{t}_{k}") for i in countries]).cast("decimal(12,1)").alias(f"s_{k}_{t}"))
+                fields.append(_dsum([F.col(f"_c_{i}_{t}_{k}") for i in countries]).alias(f"c_{k}_{t}"))
+        return F.struct(*fields)
+
+    scopes = F.array(
+        *[scope_struct(c, i, [i]) for i, c in enumerate(codes)],
+        scope_struct(ALL, -1, list(range(n_codes))),
+    )
+    mix_impl = _dsum([F.col(f"_impl_{i}") for i in range(n_codes)])
+    mix_total = mix_impl + _dsum([F.col(f"_subm_{i}") for i in range(n_codes)]) * F.lit(36).cast("decimal(10,0)")
+    pre = pre.select(
+        "profile_id",
+        "ord",
+        *[F.col(f"_impl_{i}") for i in range(n_codes)],
+        *[F.col(f"_subm_{i}") for i in range(n_codes)],
+        F.when(mix_total == 0, F.lit(0.5)).otherwise(mix_impl.cast("double") / mix_total.cast("double")).alias("impl_share"),
+        scopes.alias("_scopes"),
     ).withColumn("sub_share", F.lit(1.0) - F.col("impl_share"))
 
-    x = pre.select("*", F.explode(views).alias("v")).select("*", F.explode(_scope_literals(codes)).alias("s"))
+    # Scopes first (few, wide), then views (many, narrow): each explode copies as little as possible.
+    x = pre.select("*", F.explode("_scopes").alias("s")).drop("_scopes")
+    x = x.select("*", F.explode(views).alias("v"))
     mode = F.col("v.mode")
-    idx = F.col("s.scope_idx")
-
-    # Revenue per country under the view's mode and horizon.
     months = F.col("v.months").cast("decimal(10,0)")
-    x = x.select(
-        "*",
-        *[
-            F.when(mode == "implementation_only", F.col(f"_impl_{i}"))
-            .when(mode == "subscription_only", F.col(f"_subm_{i}") * months)
-            .otherwise(F.col(f"_impl_{i}") + F.col(f"_subm_{i}") * months)
-            .alias(f"_usd_{i}")
-            for i in range(n_codes)
-        ],
-    )
-    usd = [F.col(f"_usd_{i}") for i in range(n_codes)]
-    usd_sum = _dsum(usd)
-    usd_max = F.greatest(*usd, F.lit(0).cast("decimal(38,6)"))
-    scope_sum, scope_max = usd_sum, usd_max
-    for i in range(n_codes):
-        scope_sum = F.when(idx == i, usd[i]).otherwise(scope_sum)
-        scope_max = F.when(idx == i, usd[i]).otherwise(scope_max)
-
-    # Rating sums and counts over the view's slice.
-    def included(i: int, t: str) -> Column:
-        in_scope = (idx == -1) | (idx == i)
-        excluded_mode = "subscription_only" if t == "implementation" else "implementation_only"
-        return in_scope & (mode != excluded_mode)
-
-    inc = {(i, t): F.col(f"_inc_{i}_{t}") for i, t in slots}
-    x = x.select("*", *[included(i, t).alias(f"_inc_{i}_{t}") for i, t in slots])
-    aggs = [
-        scope_sum.alias("impact_sum_dec"),
-        scope_max.alias("impact_max_dec"),
-        _dsum([F.when(inc[s_], F.col(f"_has_{s_[0]}_{s_[1]}")).otherwise(0) for s_ in slots]).alias("n_ratings"),
-    ]
-    for k in RATING_INPUTS:
-        vals = {s_: F.col(f"_v_{s_[0]}_{s_[1]}_{k}") for s_ in slots}
-        total = _dsum([F.when(inc[s_] & vals[s_].isNotNull(), vals[s_]).otherwise(F.lit(0).cast("decimal(3,1)")) for s_ in slots])
-        count = _dsum([F.when(inc[s_] & vals[s_].isNotNull(), 1).otherwise(0) for s_ in slots])
-        aggs += [total.alias(f"_sum_{k}"), count.alias(f"_cnt_{k}")]
-    y = x.select(
+    use_impl = mode != "subscription_only"
+    use_sub = mode != "implementation_only"
+
+    def by_view_mode(impl_c: Column, subm_c: Column) -> Column:
+        return (
+            F.when(mode == "implementation_only", impl_c)
+            .when(mode == "subscription_only", subm_c * months)
+            .otherwise(impl_c + subm_c * months)
+        )
+
+    usd_sum = by_view_mode(F.col("s.impl"), F.col("s.subm"))
+    per_country = [by_view_mode(F.col(f"_impl_{i}"), F.col(f"_subm_{i}")) for i in range(n_codes)]
+    usd_max_all = F.greatest(*per_country, F.lit(0).cast("decimal(38,6)"))
+    is_all = F.col("s.scope_idx") == -1
+    usd_max = F.when(is_all, usd_max_all).otherwise(usd_sum)
+
+    def typed(field: str) -> Column:
+        return F.when(use_impl, F.col(f"s.{field}_implementation")).otherwise(0) + F.when(
+            use_sub, F.col(f"s.{field}_subscription")
+        ).otherwise(0)
+
+    cols = [
         F.col("v.view_id").alias("view_id"),
         F.col("v.scenario_id").alias("scenario_id"),
         mode.alias("mode"),
@@ -169,13 +184,19 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
         "impl_share",
         "sub_share",
         "v",
-        *aggs,
+        usd_sum.alias("impact_sum_dec"),
+        usd_max.alias("impact_max_dec"),
+        (F.when(use_impl, F.col("s.n_implementation")).otherwise(0) + F.when(use_sub, F.col("s.n_subscription")).otherwise(0)).alias(
+            "n_ratings"
+        ),
+    ]
+    for k in RATING_INPUTS:
+        cnt = typed(f"c_{k}")
+        cols.append(F.when(cnt > 0, typed(f"s_{k}").cast("double") / cnt).alias(k))
+    y = x.select(*cols)
+    y = y.withColumn(
+        "impact_dec", F.when(F.col("v.agg_max"), F.col("impact_max_dec")).otherwise(F.col("impact_sum_dec"))
     )
-    y = y.select(
-        "*",
-        F.when(F.col("v.agg_max") & (F.col("scope_idx") == -1), F.col("impact_max_dec")).otherwise(F.col("impact_sum_dec")).alias("impact_dec"),
-        *[F.when(F.col(f"_cnt_{k}") > 0, F.col(f"_sum_{k}").cast("double") / F.col(f"_cnt_{k}")).alias(k) for k in RATING_INPUTS],
-    ).drop(*[f"_sum_{k}" for k in RATING_INPUTS], *[f"_cnt_{k}" for k in RATING_INPUTS])
     return y.withColumn("impact_usd", F.col("impact_dec").cast("double")).withColumn("feasibility", feasibility_expr())
 
 
@@ -213,10 +234,14 @@ def feasibility_expr() -> Column:
 BUCKET_RANK_ROWS = 5_000_000
 
 
-def _impact_score(pos: Column, n: Column, max_usd: Column) -> Column:
+def _view_field(name: str) -> Column:
+    return F.col(f"v.{name}")
+
+
+def _impact_score(pos: Column, n: Column, max_usd: Column, vf=_view_field) -> Column:
     v = F.col("impact_usd")
     big_m = F.greatest(max_usd, F.lit(1.0))
-    norm = F.col("v.normalization")
+    norm = vf("normalization")
     quantile = F.when(n == 1, F.lit(5.5)).otherwise(F.lit(1.0) + F.lit(9.0) * pos / (n - 1))
     linear = unit_to_score(v / big_m)
     log = unit_to_score(F.log10(v + F.lit(1.0)) / F.log10(big_m + F.lit(1.0)))
@@ -228,18 +253,18 @@ def _is_middle(pos: Column, n: Column) -> Column:
     return (pos == F.floor((n - 1) / 2)) | (pos == F.floor(n / 2))
 
 
-def _classify(r: DataFrame) -> DataFrame:
+def _classify(r: DataFrame, vf=_view_field) -> DataFrame:
     """Thresholds (medians or manual values) and the quadrant of every scorable row."""
-    use_median = (F.col("v.thresholds_mode") == "median") & (F.col("_hd_n") > 0)
-    r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(F.col("v.threshold_impact")))
-    r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(F.col("v.threshold_feasibility")))
+    use_median = (vf("thresholds_mode") == "median") & (F.col("_hd_n") > 0)
+    r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(vf("threshold_impact")))
+    r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(vf("threshold_feasibility")))
     hi_x = F.col("impact_score") >= F.col("threshold_x")
     hi_y = F.col("feasibility") >= F.col("threshold_y")
 
     def pick(hh, hl, lh, ll):
         return F.when(F.col("has_data"), F.when(hi_x & hi_y, hh).when(hi_x, hl).when(hi_y, lh).otherwise(ll))
 
-    r = r.withColumn("quadrant", pick(F.col("v.label_hh"), F.col("v.label_hl"), F.col("v.label_lh"), F.col("v.label_ll")))
+    r = r.withColumn("quadrant", pick(vf("label_hh"), vf("label_hl"), vf("label_lh"), vf("label_ll")))
     r = r.withColumn(
         "quadrant_key",
         pick(
@@ -249,7 +274,7 @@ def _classify(r: DataFrame) -> DataFrame:
     return r.drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
 
 
-def _ranked_by_window(r: DataFrame) -> DataFrame:
+def _ranked_by_window(r: DataFrame, vf=_view_field) -> DataFrame:
     """One window per view: fine while a view fits comfortably in one task."""
     part = ["view_id", "scope"]
     by_impact = Window.partitionBy(*part).orderBy(F.col("impact_dec").asc(), F.col("ord").asc())
@@ -264,7 +289,7 @@ def _ranked_by_window(r: DataFrame) -> DataFrame:
         (F.sum(hd).over(running) - 1).alias("_hd_pos"),
         F.sum(hd).over(whole).alias("_hd_n"),
     )
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max"), vf))
     by_feas = Window.partitionBy(*part).orderBy(F.col("has_data").desc(), F.col("feasibility").asc())
     unordered = Window.partitionBy(*part)
     r = r.withColumn("_fpos", F.row_number().over(by_feas) - 1)
@@ -274,7 +299,7 @@ def _ranked_by_window(r: DataFrame) -> DataFrame:
     return r.withColumn("_y_med", F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered))
 
 
-def _ranked_by_buckets(r: DataFrame) -> DataFrame:
+def _ranked_by_buckets(r: DataFrame, vf=_view_field) -> DataFrame:
     """Range-bucketed positions: no task ever holds a whole view."""
     from segscope.operators.ranking import bucketed_positions
 
@@ -283,7 +308,7 @@ def _ranked_by_buckets(r: DataFrame) -> DataFrame:
     r = r.withColumnRenamed("_before", "_hd_pos").withColumnRenamed("_total", "_hd_n")
     maxima = r.groupBy(*part).agg(F.max("impact_usd").alias("_max"))
     r = r.join(maxima, part)
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max"), vf))
     x_med = r.where(F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))).groupBy(*part).agg(
         F.avg("impact_score").alias("_x_med")
     )
@@ -293,15 +318,25 @@ def _ranked_by_buckets(r: DataFrame) -> DataFrame:
     return r.join(x_med, part, "left").join(y_med, part, "left")
 
 
-def ranked_matrix(scored: DataFrame, strategy: str = "window") -> DataFrame:
+def ranked_matrix(scored: DataFrame, strategy: str = "window", views: Column | None = None) -> DataFrame:
     """Impact score, scorable flag, exact medians and quadrant for every scored row.
 
     ``strategy`` is ``window`` (one sort per view) or ``buckets`` (range
-    buckets with offsets, for views too large for one task).
+    buckets with offsets, for views too large for one task). With ``views``
+    (the literal view array the rows were scored with), the wide parameter
+    struct is dropped before any shuffle and looked up by ``view_id`` where
+    needed, so sorts and exchanges move only the columns they need.
     """
     r = scored.withColumn("has_data", F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0))
-    r = _ranked_by_buckets(r) if strategy == "buckets" else _ranked_by_window(r)
-    return _classify(r)
+    vf = _view_field
+    if views is not None:
+        r = r.drop("v")
+
+        def vf(name: str) -> Column:
+            return F.element_at(views, F.col("view_id") + 1).getField(name)
+
+    r = _ranked_by_buckets(r, vf) if strategy == "buckets" else _ranked_by_window(r, vf)
+    return _classify(r, vf)
 
 
 def rank_strategy(profiles: DataFrame, n_views: int) -> str:
@@ -335,7 +370,8 @@ def score_views(
         facts = profile_facts(profiles, country_data, feasibility, codes)
     if strategy == "auto":
         strategy = rank_strategy(profiles if profiles is not None else facts, len(scenarios))
-    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)), strategy)
+    views = view_literals(scenarios, modes)
+    return ranked_matrix(scored_rows(facts, codes, views), strategy, views)
 
 
 def priority_matrix(
