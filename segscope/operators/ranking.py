@@ -6,8 +6,8 @@ task is the job. Here the rows are instead range-partitioned on
 ``(group, key)`` into many buckets; Spark samples the key to balance the
 buckets, and because the key ends in a unique column, ties never pile into one
 bucket. Each bucket is ranked on its own, and a small table of per-bucket
-counts gives every bucket its offset. The bucket assignment is cut from the
-lineage with a reliable checkpoint, so a retried task sees the same buckets.
+counts gives every bucket its offset. The bucket assignment is written to the
+shared work folder and read back, so a retried task sees the same buckets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.session import work_dir
+from segscope.session import materialize
 
 
 def bucketed_positions(
@@ -32,13 +32,12 @@ def bucketed_positions(
     ``value``, ``_before`` is a flagged row's position among flagged rows.
     """
     spark = df.sparkSession
-    work_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = df.withColumn("_val", value if value is not None else F.lit(0))
     keyed = x.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols).withColumn(
         "_bucket", F.spark_partition_id()
     )
-    keyed = keyed.checkpoint()
+    keyed = materialize(keyed, "buckets")
 
     counts = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_b_n"), F.sum("_val").alias("_b_v"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket")

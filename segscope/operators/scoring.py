@@ -238,10 +238,10 @@ def _view_field(name: str) -> Column:
     return F.col(f"v.{name}")
 
 
-def _impact_score(pos: Column, n: Column, max_usd: Column, vf=_view_field) -> Column:
+def _impact_score(pos: Column, n: Column, max_usd: Column) -> Column:
     v = F.col("impact_usd")
     big_m = F.greatest(max_usd, F.lit(1.0))
-    norm = vf("normalization")
+    norm = _view_field("normalization")
     quantile = F.when(n == 1, F.lit(5.5)).otherwise(F.lit(1.0) + F.lit(9.0) * pos / (n - 1))
     linear = unit_to_score(v / big_m)
     log = unit_to_score(F.log10(v + F.lit(1.0)) / F.log10(big_m + F.lit(1.0)))
@@ -253,18 +253,18 @@ def _is_middle(pos: Column, n: Column) -> Column:
     return (pos == F.floor((n - 1) / 2)) | (pos == F.floor(n / 2))
 
 
-def _classify(r: DataFrame, vf=_view_field) -> DataFrame:
+def _classify(r: DataFrame) -> DataFrame:
     """Thresholds (medians or manual values) and the quadrant of every scorable row."""
-    use_median = (vf("thresholds_mode") == "median") & (F.col("_hd_n") > 0)
-    r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(vf("threshold_impact")))
-    r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(vf("threshold_feasibility")))
+    use_median = (_view_field("thresholds_mode") == "median") & (F.col("_hd_n") > 0)
+    r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(_view_field("threshold_impact")))
+    r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(_view_field("threshold_feasibility")))
     hi_x = F.col("impact_score") >= F.col("threshold_x")
     hi_y = F.col("feasibility") >= F.col("threshold_y")
 
     def pick(hh, hl, lh, ll):
         return F.when(F.col("has_data"), F.when(hi_x & hi_y, hh).when(hi_x, hl).when(hi_y, lh).otherwise(ll))
 
-    r = r.withColumn("quadrant", pick(vf("label_hh"), vf("label_hl"), vf("label_lh"), vf("label_ll")))
+    r = r.withColumn("quadrant", pick(_view_field("label_hh"), _view_field("label_hl"), _view_field("label_lh"), _view_field("label_ll")))
     r = r.withColumn(
         "quadrant_key",
         pick(
@@ -274,7 +274,7 @@ def _classify(r: DataFrame, vf=_view_field) -> DataFrame:
     return r.drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
 
 
-def _ranked_by_window(r: DataFrame, vf=_view_field) -> DataFrame:
+def _ranked_by_window(r: DataFrame) -> DataFrame:
     """One window per view: fine while a view fits comfortably in one task."""
     part = ["view_id", "scope"]
     by_impact = Window.partitionBy(*part).orderBy(F.col("impact_dec").asc(), F.col("ord").asc())
@@ -289,7 +289,7 @@ def _ranked_by_window(r: DataFrame, vf=_view_field) -> DataFrame:
         (F.sum(hd).over(running) - 1).alias("_hd_pos"),
         F.sum(hd).over(whole).alias("_hd_n"),
     )
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max"), vf))
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
     by_feas = Window.partitionBy(*part).orderBy(F.col("has_data").desc(), F.col("feasibility").asc())
     unordered = Window.partitionBy(*part)
     r = r.withColumn("_fpos", F.row_number().over(by_feas) - 1)
@@ -299,7 +299,7 @@ def _ranked_by_window(r: DataFrame, vf=_view_field) -> DataFrame:
     return r.withColumn("_y_med", F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered))
 
 
-def _ranked_by_buckets(r: DataFrame, vf=_view_field) -> DataFrame:
+def _ranked_by_buckets(r: DataFrame) -> DataFrame:
     """Range-bucketed positions: no task ever holds a whole view."""
     from segscope.operators.ranking import bucketed_positions
 
@@ -308,7 +308,7 @@ def _ranked_by_buckets(r: DataFrame, vf=_view_field) -> DataFrame:
     r = r.withColumnRenamed("_before", "_hd_pos").withColumnRenamed("_total", "_hd_n")
     maxima = r.groupBy(*part).agg(F.max("impact_usd").alias("_max"))
     r = r.join(maxima, part)
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max"), vf))
+    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
     x_med = r.where(F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))).groupBy(*part).agg(
         F.avg("impact_score").alias("_x_med")
     )
@@ -318,25 +318,31 @@ def _ranked_by_buckets(r: DataFrame, vf=_view_field) -> DataFrame:
     return r.join(x_med, part, "left").join(y_med, part, "left")
 
 
-def ranked_matrix(scored: DataFrame, strategy: str = "window", views: Column | None = None) -> DataFrame:
+# View parameters still needed once a row is scored; everything else is dropped before ranking.
+RANK_FIELDS = (
+    "normalization",
+    "thresholds_mode",
+    "threshold_impact",
+    "threshold_feasibility",
+    "label_hh",
+    "label_hl",
+    "label_lh",
+    "label_ll",
+)
+
+
+def ranked_matrix(scored: DataFrame, strategy: str = "window") -> DataFrame:
     """Impact score, scorable flag, exact medians and quadrant for every scored row.
 
     ``strategy`` is ``window`` (one sort per view) or ``buckets`` (range
-    buckets with offsets, for views too large for one task). With ``views``
-    (the literal view array the rows were scored with), the wide parameter
-    struct is dropped before any shuffle and looked up by ``view_id`` where
-    needed, so sorts and exchanges move only the columns they need.
+    buckets with offsets, for views too large for one task). The view's
+    parameter struct is narrowed to the fields ranking and labelling read, so
+    sorts and exchanges move only those.
     """
     r = scored.withColumn("has_data", F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0))
-    vf = _view_field
-    if views is not None:
-        r = r.drop("v")
-
-        def vf(name: str) -> Column:
-            return F.element_at(views, F.col("view_id") + 1).getField(name)
-
-    r = _ranked_by_buckets(r, vf) if strategy == "buckets" else _ranked_by_window(r, vf)
-    return _classify(r, vf)
+    r = r.withColumn("v", F.struct(*[F.col(f"v.{f}").alias(f) for f in RANK_FIELDS]))
+    r = _ranked_by_buckets(r) if strategy == "buckets" else _ranked_by_window(r)
+    return _classify(r)
 
 
 def rank_strategy(profiles: DataFrame, n_views: int) -> str:
@@ -370,8 +376,7 @@ def score_views(
         facts = profile_facts(profiles, country_data, feasibility, codes)
     if strategy == "auto":
         strategy = rank_strategy(profiles if profiles is not None else facts, len(scenarios))
-    views = view_literals(scenarios, modes)
-    return ranked_matrix(scored_rows(facts, codes, views), strategy, views)
+    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)), strategy)
 
 
 def priority_matrix(

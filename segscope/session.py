@@ -7,8 +7,9 @@ required there.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "segscope") -> SparkSession:
@@ -48,3 +49,17 @@ def work_dir(spark: SparkSession) -> str:
         d = tempfile.mkdtemp(prefix="segscope-")
     sc.setCheckpointDir(d)
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint: a lost executor re-reads
+    the written files instead of recomputing the plan. Unlike
+    ``DataFrame.checkpoint``, it does not derive the source plan's constraints,
+    which for plans with many wide expressions costs more than the job.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
