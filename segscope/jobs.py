@@ -21,7 +21,7 @@ from segscope.operators.scoring import rank_strategy
 from segscope.operators.scenarios import validate_scenarios as validate_scenario_table
 from segscope.plans import imports, matrix
 from segscope.plans.model import Model
-from segscope.session import work_dir
+from segscope.session import prepare, work_dir
 from segscope.sources import documents
 from segscope.sources.tables import MODEL_TABLES, Tables
 from segscope.streaming.edit_stream import EditStreamJob, edit_stream
@@ -33,7 +33,7 @@ CATALOG_SYNC_STAMP = "2026-12-31 00:00:00"
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
+    return Tables(prepare(spark), base_dir)
 
 
 def _model(spark: SparkSession, base_dir: str) -> Model:

@@ -12,6 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The scoring plans project hundreds of wide expressions over one grouped row
+# per profile. Catalyst's constraint inference enumerates every alias of every
+# constraint through such projections and can take longer than the job; the
+# jobs state their filters explicitly, so nothing is lost by turning it off.
+CONSTRAINT_PROPAGATION = "spark.sql.constraintPropagation.enabled"
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings the jobs rely on (see ``CONSTRAINT_PROPAGATION``)."""
+    spark.conf.set(CONSTRAINT_PROPAGATION, "false")
+    return spark
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "segscope") -> SparkSession:
     """A local session with settings suited to small tables and UTC timestamps."""
     spark = (
@@ -25,6 +38,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(CONSTRAINT_PROPAGATION, "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
