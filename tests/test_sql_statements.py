@@ -32,9 +32,10 @@ def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
         return ((a.isna() & b.isna()) | (a.astype(str) == b.astype(str))).to_numpy()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_statement(spark, data_root, name):
-    d = f"{data_root}/sf0.01"
+def test_job_matches_statement(spark, data_root, name, folder):
+    d = f"{data_root}/{folder}"
     sql = (SQL_DIR / f"{name}.sql").read_text()
     con = duckdb.connect()
     for t in TABLES:
