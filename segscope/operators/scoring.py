@@ -295,8 +295,11 @@ def _ranked_by_window(r: DataFrame) -> DataFrame:
     r = r.withColumn("_fpos", F.row_number().over(by_feas) - 1)
     mid_x = F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))
     mid_y = F.col("has_data") & _is_middle(F.col("_fpos"), F.col("_hd_n"))
-    r = r.withColumn("_x_med", F.avg(F.when(mid_x, F.col("impact_score"))).over(unordered))
-    return r.withColumn("_y_med", F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered))
+    return r.select(
+        "*",
+        F.avg(F.when(mid_x, F.col("impact_score"))).over(unordered).alias("_x_med"),
+        F.avg(F.when(mid_y, F.col("feasibility"))).over(unordered).alias("_y_med"),
+    )
 
 
 def _ranked_by_buckets(r: DataFrame) -> DataFrame:
