@@ -123,11 +123,15 @@ def draw(docs: DataFrame, weights: tuple[float, ...], total_share: float = 1.5,
 
 
 def mixed(drawn: DataFrame, columns: list[str], seed: int = 0) -> DataFrame:
-    """One row for each draw: ``columns`` of the document, its text cut if it was, grouped by shard and shuffled within."""
+    """One row for each draw: ``columns`` of the document, its text cut if it was, grouped by shard and shuffled within.
+
+    A large shard may take several tasks, each with a range of its random order.
+    """
     rows = drawn.select(*columns, "size", F.inline("draws").alias("_copy", "_words", "_shard"))
     head = F.array_join(F.slice(F.split(F.btrim("text", F.lit(SPACE)), "[ \\t-\\r]+"), F.lit(1), F.col("_words").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_words") < F.col("size"), head).otherwise(F.col("text")))
-    return rows.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "_copy", F.lit(seed + 1))).select(*columns)
+    rows = rows.withColumn("_place", F.xxhash64("doc_id", "_copy", F.lit(seed + 1)))
+    return rows.repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place").select(*columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
