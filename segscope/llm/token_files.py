@@ -126,7 +126,7 @@ def write(docs: DataFrame, tokenizer_json: str, folder: str) -> DataFrame:
     def shard(batches):
         encoder, number, name = _encoder(shared.value), TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         files, path = _open(folder)
-        out, offset, last, copy = None, 0, None, -1
+        out, offset, last, copy = None, 0, None, 0
         for b in batches:
             ids, starts, counts, copies = b["doc_id"].to_pylist(), [], [], []
             out = out or files.open_output_stream(f"{path}/{name}", buffer_size=1 << 20)
