@@ -331,8 +331,11 @@ def _docs(spark, base_dir):
     return documents.ingest_documents(_tables(spark, base_dir).profile_docs)[0]
 
 
-def ingest_documents(spark, base_dir):
-    return _docs(spark, base_dir).select("file_id", "ord", "doc_id", "n_countries")
+def ingest_documents(spark, base_dir, dest: str | None = None):
+    """Parsed listed documents; those that are missing or don't parse are written to ``dest``."""
+    records, errors = documents.ingest_documents(_tables(spark, base_dir).profile_docs)
+    errors.write.mode("overwrite").json(dest or _run_folder(spark, "ingest_errors"))
+    return records.select("file_id", "ord", "doc_id", "n_countries")
 
 
 def shred_documents(spark, base_dir):

@@ -217,24 +217,22 @@ def reconcile_fields(docs: DataFrame, profiles: DataFrame, country_data: DataFra
         "impl_avg_ticket_usd",
         "sub_arpu_monthly_usd",
     )
-    dc = shred_cells(docs).select("profile_id", "country_code", *[F.col(f).cast("decimal(38,6)").alias(f) for f in fields]).withColumn("_d", F.lit(True))
+    dc = shred_cells(docs, as_written=True).withColumn("_d", F.lit(True))
     tc = country_data.select("profile_id", "country_code", *[F.col(f).cast("decimal(38,6)").alias(f) for f in fields]).withColumn("_t", F.lit(True))
     cj = dc.alias("d").join(tc.alias("t"), ["profile_id", "country_code"], "full_outer")
 
     def num_diff(f: str) -> Column:
-        a, b = F.col(f"d.{f}"), F.col(f"t.{f}")
-        same = (a.isNull() & b.isNull()) | (a.isNotNull() & b.isNotNull() & (F.abs(a - b) < F.lit(0.01)))
-        return F.when(~same, F.struct(F.lit(f).alias("field"), _num_text(a).alias("expected"), _num_text(b).alias("actual")))
+        written, b = F.col(f"d.{f}"), F.col(f"t.{f}")
+        a = written.try_cast("decimal(38,6)")
+        same = (written.isNull() & b.isNull()) | F.coalesce(F.abs(a - b) < F.lit(0.01), F.lit(False))
+        return F.when(~same, F.struct(F.lit(f).alias("field"), F.coalesce(_num_text(a), written).alias("expected"), _num_text(b).alias("actual")))
 
     key = F.concat_ws("|", "profile_id", "country_code")
     cell_rows = cj.where(F.col("_d") & F.col("_t")).select(
         key.alias("record_key"), F.explode(F.array_compact(F.array(*[num_diff(f) for f in fields]))).alias("x")
     ).select(F.lit("country_data").alias("table_name"), "record_key", "x.field", "x.expected", "x.actual")
-    # Only cells of documented profiles can be missing from the documents.
-    doc_ids = dp.select(F.col("id").alias("profile_id")).distinct()
     cell_one_side = (
         cj.where(F.col("_d").isNull() | F.col("_t").isNull())
-        .join(doc_ids, "profile_id", "left_semi")
         .select(
             F.lit("country_data").alias("table_name"),
             key.alias("record_key"),

@@ -6,9 +6,10 @@ idempotent full reload; readers take explicit schemas from what was written.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from segscope.functions.expressions import RATING_INPUTS
 from segscope.operators.reshape import backfill_attributes, fan_out_ratings, insert_missing, rescale_ratings, rubric_seed
@@ -66,7 +67,7 @@ def documents_to_tables(profile_docs: DataFrame, codes: list[str], as_of: str) -
         stamp.alias("updated_at"),
     )
     cells = backfill_attributes(cells, attrs)
-    legacy = legacy_ratings(passing)
+    legacy = legacy_ratings(passing, "double")
     ratings = rescale_ratings(fan_out_ratings(legacy, codes))
     ratings = ratings.select(
         stable_uuid("profile_id", "country_code", "project_type").alias("id"),
@@ -142,7 +143,7 @@ def load_model(spark: SparkSession, tables_dir: str, profile_docs: DataFrame, co
         for df in t.values():
             df.schema  # resolves the scan now, so a missing or broken table fails here
         return t, "tables", None
-    except AnalysisException as e:
+    except (PySparkException, Py4JJavaError) as e:
         d = documents_to_tables(profile_docs, codes, as_of)
         seed = rubric_seed(spark).withColumn("updated_at", F.lit(as_of).cast("timestamp"))
         t = {
@@ -238,7 +239,10 @@ def export_documents(profiles: DataFrame, cells: DataFrame, dest: str) -> DataFr
 
 
 def estimated_documents(estimates: DataFrame) -> DataFrame:
-    """Legacy-shape documents (preliminary) from extrapolated cells, one per profile."""
+    """Legacy-shape documents (preliminary) from extrapolated cells, one per profile.
+
+    Of repeated estimates for a profile and country, the one with the most sites is used.
+    """
     cells = estimates.select(
         "profile_id",
         "country_code",
@@ -251,6 +255,9 @@ def estimated_documents(estimates: DataFrame) -> DataFrame:
         "sub_addressable_pct",
         "sub_arpu_monthly_usd",
     )
+    keys = ["profile_id", "country_code"]
+    values = [c for c in cells.columns if c not in keys]
+    cells = cells.groupBy(*keys).agg(F.max(F.struct("sites_nominal", *[c for c in values if c != "sites_nominal"])).alias("best")).select(*keys, *[F.col(f"best.{c}") for c in values])
     profiles = cells.select(
         F.col("profile_id").alias("id"),
         F.col("profile_id").alias("display_name"),
