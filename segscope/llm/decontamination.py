@@ -6,7 +6,8 @@ characters other than ASCII white space, without punctuation.
 
 1. Every window of an item's length that holds enough word pairs of such items
    goes on. An edit costs the window two pairs at most (an insertion breaks one
-   and pushes one out), so this loses nothing.
+   and pushes one out), so this loses nothing. Windows may start before their
+   first pair, as edits can spoil all pairs of a passage's opening.
 2. The CGK embedding writes window and item out by a random walk: each step
    emits the current word and moves on or stays by a random bit of that word
    and step. Walks that an edit has parted soon meet again, so edit distance
@@ -119,31 +120,34 @@ class ItemIndex:
         return np.stack(found, 1)
 
     def windows(self, n: int, places: np.ndarray) -> np.ndarray:
-        """Starts of the windows of ``n`` words that hold enough of the pairs at ``places``, and the most within two words' distance.
+        """Every start from which a window of ``n`` words holds enough of the pairs at ``places``.
 
-        A window that starts at a pair holds as many as any that starts since the pair before.
+        Edits can spoil all pairs of a passage's first words, two an edit, so
+        the places before a window's first pair are starts as well.
         """
-        held = np.searchsorted(places, places + n - 1) - np.arange(len(places))
-        good = held >= max(1, n - 1 - 2 * self.edits(n))
-        starts, held = places[good], held[good]
-        most = held.copy()
-        for i in (1, 2):
-            near = starts[i:] - starts[:-i] <= 2
-            most[i:][near] = np.maximum(most[i:][near], held[:-i][near])
-            most[:-i][near] = np.maximum(most[:-i][near], held[i:][near])
-        return starts[held == most]
+        least = max(1, n - 1 - 2 * self.edits(n))
+        earlier = np.arange(len(places))  # how many pairs lie before a window's first one
+        before = np.concatenate([[-1], places])[:-1]
+        starts, found = places, []
+        for _ in range(2 * self.edits(n) + 1):
+            good = (starts > before) & (np.searchsorted(places, starts + n - 1) - earlier >= least)
+            starts, before, earlier = starts[good], before[good], earlier[good]
+            found.append(starts)
+            starts = starts - 1
+        return np.sort(np.concatenate(found))
 
     def search(self, texts: list[bytes | None]) -> list[tuple[int, int, int, int, int, float]]:
         """(text's place, item key, first word, end, edits, similarity): the best passage for every item that occurs in a text."""
         if not self.items:
             return []
         known, gap = self.number.get, [0] * (2 * self.lengths[-1])
-        words, starts = list(gap), []
+        words, starts, ends = list(gap), [], []
         for text in texts:
             starts.append(len(words))
             words += map(known, words_of(text), repeat(0))
+            ends.append(len(words))
             words += gap  # no window reaches into two texts
-        words = np.array(words, np.int64)
+        words, firsts, lasts = np.array(words, np.int64), np.array(starts), np.array(ends)
         places = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
         pairs = words[places] * self.size + words[places + 1]
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
@@ -151,20 +155,22 @@ class ItemIndex:
         best: dict[tuple, tuple] = {}
         for n in self.lengths:
             found, table, edits, tried = self.windows(n, places[self.held[n][pairs]]), self.tables[n], self.edits(n), {}
+            owner = np.searchsorted(firsts, found, side="right") - 1
+            found = found[(owner >= 0) & (found < lasts[owner])]  # no passage starts between texts
             for at in range(0, len(found), 1 << 14):
                 part = found[at : at + (1 << 14)]
                 for start, keys in zip(part.tolist(), self.keys(words[part[:, None] + np.arange(n)], n).tolist()):
                     for i in {i for key in keys if key in table for i in table[key]}:
-                        # shifted windows of one passage are compared once
-                        if tried.get(i, -n) + edits // 2 >= start:
+                        # one comparison covers every passage that starts up to 2 * edits words later
+                        if tried.get(i, -n) + 2 * edits >= start:
                             continue
                         tried[i] = start
-                        first, item = start - edits, self.items[i][1]
-                        passage = words[first : start + n + edits].tolist()
+                        text, item = int(np.searchsorted(firsts, start, side="right")) - 1, self.items[i][1]
+                        first = max(starts[text], start - 2 * edits)
+                        passage = words[first : min(ends[text], start + n + 3 * edits)].tolist()
                         if len(set(item).difference(passage)) > edits:
                             continue
                         distance, a, z = passage_distance(item, passage)
-                        text = int(np.searchsorted(starts, start + n // 2, side="right")) - 1
                         if distance <= edits and ((text, i) not in best or distance < best[text, i][4]):
                             a, z = first + a - starts[text], first + z - starts[text]
                             best[text, i] = (text, self.items[i][0], a, z, distance, 1 - distance / n)
