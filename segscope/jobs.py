@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from segscope.functions.dims import country_codes
 from segscope.operators import composition, edits, identity, proposals, quality, reshape, rollups, sizing
 from segscope.operators.scenarios import resolve_scenarios as resolve_scenario_table
-from segscope.operators.scoring import rank_strategy
 from segscope.operators.scenarios import validate_scenarios as validate_scenario_table
 from segscope.plans import imports, matrix
 from segscope.plans.model import Model
@@ -198,7 +197,7 @@ def adjusted_revenue(spark, base_dir):
 def densify_cells(spark, base_dir):
     """Every profile × country; cell values where a cell exists, null otherwise."""
     m = _model(spark, base_dir)
-    f = m.facts
+    f = m.market_facts
     grid = F.array(*[F.struct(F.lit(c).alias("country_code"), F.col(f"cell_{i}").alias("cell")) for i, c in enumerate(m.codes)])
     x = f.select("profile_id", F.explode(grid).alias("g"))
     return x.select(
@@ -269,13 +268,13 @@ def market_shares(spark, base_dir):
 def mosaic_by_country(spark, base_dir):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
-    return composition.mosaic_by_country(_full_values(m), m.profiles, t.countries, rank_strategy(m.profiles, 1))
+    return composition.mosaic_by_country(_full_values(m), m.profiles, t.countries)
 
 
 def mosaic_by_profile(spark, base_dir):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
-    return composition.mosaic_by_profile(_full_values(m), m.profiles, t.countries, rank_strategy(m.profiles, 1))
+    return composition.mosaic_by_profile(_full_values(m), m.profiles, t.countries)
 
 
 def top_profiles(spark, base_dir):

@@ -16,7 +16,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segscope.functions.expressions import PROJECT_TYPES, RATING_INPUTS, in_range_or_null
@@ -28,6 +28,7 @@ CELL_VALUE_COLUMNS = (
     "sub_addressable_pct",
     "sub_arpu_monthly_usd",
 )
+_TYPES = dict(zip(CELL_VALUE_COLUMNS, ("int", "decimal(5,2)", "decimal(12,2)", "decimal(5,2)", "decimal(12,2)")))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order=("updated_at", "id")) -> DataFrame:
@@ -62,7 +63,12 @@ def clean_ratings(feasibility: DataFrame, profiles: DataFrame, codes: list[str])
 
 
 def profile_facts(
-    profiles: DataFrame, country_data: DataFrame, feasibility: DataFrame, codes: list[str]
+    profiles: DataFrame,
+    country_data: DataFrame | None,
+    feasibility: DataFrame | None,
+    codes: list[str],
+    cell_columns: tuple[str, ...] = CELL_VALUE_COLUMNS,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One wide row per profile with its deduplicated cells and ratings as columns.
 
@@ -72,61 +78,47 @@ def profile_facts(
     profile's ``ord``. This single shuffle replaces a semi-join, two
     deduplications and a join back to the profiles.
 
-    Columns: ``profile_id``, ``ord``, ``cell_<i>`` (struct of the cell's value
-    columns, null without a cell) for the i-th code, and ``rate_<i>_<type>``
-    (struct of the five ratings, null without a row).
+    Columns: ``profile_id``, ``ord``, ``cell_<i>`` (struct of ``cell_columns``,
+    null without a cell) for the i-th code, and ``rate_<i>_<type>`` (struct of
+    the five ratings, null without a row). A report that needs no cells or no
+    ratings passes None for that table, which then isn't scanned; its columns
+    are null. ``by`` names columns of all given tables that tell several
+    versions of the model apart: there is a row per version and profile.
     """
-    null = F.lit(None)
-    cell_struct = F.struct(*[F.col(c) for c in CELL_VALUE_COLUMNS])
-    rate_struct = F.struct(*[in_range_or_null(k, 1, 7).alias(k) for k in RATING_INPUTS])
-
-    p = profiles.select(
-        F.col("id").alias("profile_id"),
-        F.col("ord").cast("long").alias("ord"),
-        F.lit("p").alias("kind"),
-        null.cast("string").alias("country_code"),
-        null.cast("string").alias("project_type"),
-        null.cast("timestamp").alias("updated_at"),
-        null.cast("string").alias("row_id"),
-        null.alias("cell"),
-        null.alias("rate"),
-    )
-    c = country_data.where(F.col("country_code").isin(codes)).select(
-        "profile_id",
-        null.cast("long").alias("ord"),
-        F.lit("c").alias("kind"),
-        "country_code",
-        null.cast("string").alias("project_type"),
-        "updated_at",
-        F.col("id").alias("row_id"),
-        cell_struct.alias("cell"),
-        null.alias("rate"),
-    )
-    r = feasibility.where(F.col("country_code").isin(codes) & F.col("project_type").isin(*PROJECT_TYPES)).select(
-        "profile_id",
-        null.cast("long").alias("ord"),
-        F.lit("r").alias("kind"),
-        "country_code",
-        "project_type",
-        "updated_at",
-        F.col("id").alias("row_id"),
-        null.alias("cell"),
-        rate_struct.alias("rate"),
-    )
-    cell_t = c.schema["cell"].dataType
-    rate_t = r.schema["rate"].dataType
-    p = p.withColumn("cell", F.lit(None).cast(cell_t)).withColumn("rate", F.lit(None).cast(rate_t))
-    c = c.withColumn("rate", F.lit(None).cast(rate_t))
-    r = r.withColumn("cell", F.lit(None).cast(cell_t))
-    u = p.unionByName(c).unionByName(r)
+    cell_type = "struct<" + ",".join(
+        f"{c}:{country_data.schema[c].dataType.simpleString() if country_data is not None else _TYPES[c]}" for c in cell_columns
+    ) + ">"
+    rate_type = "struct<" + ",".join(f"{k}:decimal(3,1)" for k in RATING_INPUTS) + ">"
+
+    def part(df: DataFrame, **given: Column) -> DataFrame:
+        types = {
+            "profile_id": "string", "ord": "long", "is_profile": "boolean", "country_code": "string", "project_type": "string",
+            "updated_at": "timestamp", "row_id": "string", "cell": cell_type, "rate": rate_type,
+        }
+        return df.select(*by, *[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+    u = part(profiles, profile_id=F.col("id"), ord=F.col("ord"), is_profile=F.lit(True))
+    row = {c: F.col(c) for c in ("profile_id", "country_code", "updated_at")} | {"row_id": F.col("id")}
+    if country_data is not None:
+        cells = country_data.where(F.col("country_code").isin(codes))
+        u = u.unionByName(part(cells, **row, cell=F.struct(*cell_columns)))
+    if feasibility is not None:
+        ratings = feasibility.where(F.col("country_code").isin(codes) & F.col("project_type").isin(*PROJECT_TYPES))
+        rate = F.struct(*[in_range_or_null(k, 1, 7).alias(k) for k in RATING_INPUTS])
+        u = u.unionByName(part(ratings, **row, project_type=F.col("project_type"), rate=rate))
 
     order = F.struct("updated_at", "row_id")
-    aggs = [F.max("ord").alias("ord"), F.max(F.col("kind") == "p").alias("_is_profile")]
+    null = lambda t: F.lit(None).cast(t)
+    aggs = [F.max("ord").alias("ord"), F.max("is_profile").alias("_is_profile")]
     for i, code in enumerate(codes):
-        hit = (F.col("kind") == "c") & (F.col("country_code") == code)
-        aggs.append(F.max_by("cell", F.when(hit, order)).alias(f"cell_{i}"))
-    for i, code in enumerate(codes):
-        for t in PROJECT_TYPES:
-            hit = (F.col("kind") == "r") & (F.col("country_code") == code) & (F.col("project_type") == t)
-            aggs.append(F.max_by("rate", F.when(hit, order)).alias(f"rate_{i}_{t}"))
-    return u.groupBy("profile_id").agg(*aggs).where(F.col("_is_profile")).drop("_is_profile")
+        here = F.col("country_code") == code
+        if country_data is not None:
+            aggs.append(F.max_by("cell", F.when(here & F.col("cell").isNotNull(), order)).alias(f"cell_{i}"))
+        for t in PROJECT_TYPES if feasibility is not None else ():
+            aggs.append(F.max_by("rate", F.when(here & (F.col("project_type") == t), order)).alias(f"rate_{i}_{t}"))
+    facts = u.groupBy(*by, "profile_id").agg(*aggs).where(F.col("_is_profile")).drop("_is_profile")
+    if country_data is None:
+        facts = facts.select("*", *[null(cell_type).alias(f"cell_{i}") for i in range(len(codes))])
+    if feasibility is None:
+        facts = facts.select("*", *[null(rate_type).alias(f"rate_{i}_{t}") for i in range(len(codes)) for t in PROJECT_TYPES])
+    return facts

@@ -30,6 +30,7 @@ from segscope.functions.expressions import (
     unit_to_score,
 )
 from segscope.operators.model import profile_facts
+from segscope.operators.ranking import bucketed_positions
 from segscope.operators.scenarios import DEFAULT, Scenario
 
 ALL = "all"
@@ -87,7 +88,7 @@ def _dsum(terms: list[Column]) -> Column:
     return out
 
 
-def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
+def scored_rows(facts: DataFrame, codes: list[str], views: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (view, scope, profile): impact (exact), rating means and feasibility.
 
     ``facts`` is ``profile_facts``. No window yet; rows are independent. Each
@@ -96,6 +97,7 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
     (for ``all``, summed over countries). Exploding those structs and the views
     leaves only a few additions per output row: the mode picks project types
     and revenue kinds, and the feasibility is a weighted mean of five means.
+    ``by`` names columns of ``facts`` to keep (see ``profile_facts``).
     """
     n_codes = len(codes)
     zero_r = F.lit(0).cast("decimal(3,1)")
@@ -111,6 +113,7 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
                 slot_cols.append(F.coalesce(v, zero_r).alias(f"_s_{i}_{t}_{k}"))
                 slot_cols.append(v.isNotNull().cast("int").alias(f"_c_{i}_{t}_{k}"))
     pre = facts.select(
+        *by,
         "profile_id",
         "ord",
         *[impl[i].alias(f"_impl_{i}") for i in range(n_codes)],
@@ -139,6 +142,7 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
     mix_impl = _dsum([F.col(f"_impl_{i}") for i in range(n_codes)])
     mix_total = mix_impl + _dsum([F.col(f"_subm_{i}") for i in range(n_codes)]) * F.lit(36).cast("decimal(10,0)")
     pre = pre.select(
+        *by,
         "profile_id",
         "ord",
         *[F.col(f"_impl_{i}") for i in range(n_codes)],
@@ -174,6 +178,7 @@ def scored_rows(facts: DataFrame, codes: list[str], views: Column) -> DataFrame:
         ).otherwise(0)
 
     cols = [
+        *by,
         F.col("v.view_id").alias("view_id"),
         F.col("v.scenario_id").alias("scenario_id"),
         mode.alias("mode"),
@@ -230,15 +235,12 @@ def feasibility_expr() -> Column:
     return F.when(wsum != 0, clamp(total / wsum, 1, 7))
 
 
-# Views larger than this many rows are ranked in range buckets instead of one window task.
-BUCKET_RANK_ROWS = 5_000_000
-
-
 def _view_field(name: str) -> Column:
     return F.col(f"v.{name}")
 
 
-def _impact_score(pos: Column, n: Column, max_usd: Column) -> Column:
+def impact_score(pos: Column, n: Column, max_usd: Column) -> Column:
+    """The impact on 1..10 by the view's normalization, from a row's position of ``n`` or the view's maximum."""
     v = F.col("impact_usd")
     big_m = F.greatest(max_usd, F.lit(1.0))
     norm = _view_field("normalization")
@@ -274,9 +276,8 @@ def _classify(r: DataFrame) -> DataFrame:
     return r.drop("_pos", "_n", "_max", "_hd_pos", "_hd_n", "_fpos", "_x_med", "_y_med")
 
 
-def _ranked_by_window(r: DataFrame) -> DataFrame:
-    """One window per view: fine while a view fits comfortably in one task."""
-    part = ["view_id", "scope"]
+def _ranked_by_window(r: DataFrame, part: list[str]) -> DataFrame:
+    """One window per view: each is sorted in a single task."""
     by_impact = Window.partitionBy(*part).orderBy(F.col("impact_dec").asc(), F.col("ord").asc())
     whole = by_impact.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = by_impact.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -289,7 +290,7 @@ def _ranked_by_window(r: DataFrame) -> DataFrame:
         (F.sum(hd).over(running) - 1).alias("_hd_pos"),
         F.sum(hd).over(whole).alias("_hd_n"),
     )
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
+    r = r.withColumn("impact_score", impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
     by_feas = Window.partitionBy(*part).orderBy(F.col("has_data").desc(), F.col("feasibility").asc())
     unordered = Window.partitionBy(*part)
     r = r.withColumn("_fpos", F.row_number().over(by_feas) - 1)
@@ -302,16 +303,13 @@ def _ranked_by_window(r: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_buckets(r: DataFrame) -> DataFrame:
+def _ranked_by_buckets(r: DataFrame, part: list[str]) -> DataFrame:
     """Range-bucketed positions: no task ever holds a whole view."""
-    from segscope.operators.ranking import bucketed_positions
-
-    part = ["view_id", "scope"]
     r = bucketed_positions(r, part, [F.col("impact_dec").asc(), F.col("ord").asc()], value=F.col("has_data").cast("int"))
     r = r.withColumnRenamed("_before", "_hd_pos").withColumnRenamed("_total", "_hd_n")
     maxima = r.groupBy(*part).agg(F.max("impact_usd").alias("_max"))
     r = r.join(maxima, part)
-    r = r.withColumn("impact_score", _impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
+    r = r.withColumn("impact_score", impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
     x_med = r.where(F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))).groupBy(*part).agg(
         F.avg("impact_score").alias("_x_med")
     )
@@ -334,28 +332,26 @@ RANK_FIELDS = (
 )
 
 
-def ranked_matrix(scored: DataFrame, strategy: str = "window") -> DataFrame:
+def has_data() -> Column:
+    """Whether a scored row can be placed on the matrix."""
+    return F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0)
+
+
+def ranked_matrix(scored: DataFrame, strategy: str = "buckets", by: tuple[str, ...] = ()) -> DataFrame:
     """Impact score, scorable flag, exact medians and quadrant for every scored row.
 
-    ``strategy`` is ``window`` (one sort per view) or ``buckets`` (range
-    buckets with offsets, for views too large for one task). The view's
-    parameter struct is narrowed to the fields ranking and labelling read, so
-    sorts and exchanges move only those.
+    ``strategy`` is ``buckets`` (range buckets with offsets) or ``window`` (one
+    sort per view, which gives the same result for views that fit one task).
+    The view's parameter struct is narrowed to the fields ranking and labelling
+    read, so sorts and exchanges move only those.
     """
-    r = scored.withColumn("has_data", F.col("feasibility").isNotNull() & (F.col("impact_dec") > 0))
+    r = scored.withColumn("has_data", has_data())
     r = r.withColumn("v", F.struct(*[F.col(f"v.{f}").alias(f) for f in RANK_FIELDS]))
-    r = _ranked_by_buckets(r) if strategy == "buckets" else _ranked_by_window(r)
+    part = [*by, "view_id", "scope"]
+    r = _ranked_by_buckets(r, part) if strategy == "buckets" else _ranked_by_window(r, part)
     return _classify(r)
 
 
-def rank_strategy(profiles: DataFrame, n_views: int) -> str:
-    """``buckets`` when a view would exceed ``BUCKET_RANK_ROWS`` rows, else ``window``.
-
-    Counting profiles reads only Parquet footers.
-    """
-    return "buckets" if profiles.count() > BUCKET_RANK_ROWS else "window"
-
-
 MATRIX_COLUMNS = ("scope", "profile_id", "impact_usd", "impact_score", "feasibility", "has_data", "quadrant")
 
 
@@ -367,19 +363,18 @@ def score_views(
     scenarios: list[Scenario] | None = None,
     modes: list[str] | None = None,
     facts: DataFrame | None = None,
-    strategy: str = "auto",
+    strategy: str = "buckets",
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Full scoring for the given scenarios × modes (each scenario's own mode by default).
 
-    ``strategy`` picks how views are ranked (see ``ranked_matrix``); ``auto``
-    chooses buckets once a view is larger than ``BUCKET_RANK_ROWS``.
+    ``strategy`` picks how views are ranked (see ``ranked_matrix``); ``by``
+    names the columns that tell versions of the model apart (see ``profile_facts``).
     """
     scenarios = scenarios or [DEFAULT]
     if facts is None:
-        facts = profile_facts(profiles, country_data, feasibility, codes)
-    if strategy == "auto":
-        strategy = rank_strategy(profiles if profiles is not None else facts, len(scenarios))
-    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes)), strategy)
+        facts = profile_facts(profiles, country_data, feasibility, codes, by=by)
+    return ranked_matrix(scored_rows(facts, codes, view_literals(scenarios, modes), by), strategy, by)
 
 
 def priority_matrix(

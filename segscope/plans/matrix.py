@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segscope.functions.expressions import MODES, RATING_INPUTS, money_label, rating_label
 from segscope.operators.scenarios import DEFAULT, Scenario, collect_scenarios, resolve_scenarios
 from segscope.operators.ranking import bucketed_positions
-from segscope.operators.scoring import MATRIX_COLUMNS, rank_strategy, score_views, scored_rows, view_literals
+from segscope.operators.scoring import MATRIX_COLUMNS, has_data, impact_score, score_views, scored_rows, view_literals
 from segscope.plans.model import Model
 
 
@@ -21,9 +21,9 @@ def _views(model: Model, scenarios=None, modes=None) -> DataFrame:
     )
 
 
-def _rows(model: Model, scenarios=None, modes=None) -> DataFrame:
+def _rows(model: Model, scenarios=None, modes=None, facts: DataFrame | None = None) -> DataFrame:
     """Scored rows without the ranking window (impact, means, feasibility)."""
-    return scored_rows(model.facts, model.codes, view_literals(scenarios or [DEFAULT], modes))
+    return scored_rows(model.facts if facts is None else facts, model.codes, view_literals(scenarios or [DEFAULT], modes))
 
 
 def priority_matrix(model: Model, scenario: Scenario = DEFAULT) -> DataFrame:
@@ -33,7 +33,7 @@ def priority_matrix(model: Model, scenario: Scenario = DEFAULT) -> DataFrame:
 
 def impact_by_scope(model: Model) -> DataFrame:
     """Impact per mode, scope and profile, summed and maxed over countries (3-year horizon)."""
-    return _rows(model, [DEFAULT], list(MODES)).select(
+    return _rows(model, [DEFAULT], list(MODES), model.market_facts).select(
         "mode",
         "scope",
         "profile_id",
@@ -44,16 +44,20 @@ def impact_by_scope(model: Model) -> DataFrame:
 
 def normalized_impact(model: Model, method: str) -> DataFrame:
     """Impact score on 1..10 per scope with the given normalization (quantile, linear, log)."""
-    s = DEFAULT.with_values(normalization=method)
-    return _views(model, [s]).select("scope", "profile_id", "impact_usd", "impact_score")
+    columns = ["scope", "profile_id", "impact_usd", "impact_score"]
+    r = _rows(model, [DEFAULT.with_values(normalization=method)], facts=model.market_facts)
+    if method == "quantile":
+        r = bucketed_positions(r, ["scope"], [F.col("impact_dec").asc(), F.col("ord").asc()])
+        return r.select(*columns[:3], impact_score(F.col("_pos"), F.col("_n"), F.lit(0.0)).alias("impact_score"))
+    maxima = r.groupBy("scope").agg(F.max("impact_usd").alias("_max"))
+    return r.join(maxima, "scope").select(*columns[:3], impact_score(F.lit(0), F.lit(1), F.col("_max")).alias("impact_score"))
 
 
 def rank_profiles(model: Model) -> DataFrame:
     """Rank by summed mode-full impact per scope, descending; ties keep manifest order."""
-    r = _rows(model)
+    r = _rows(model, facts=model.market_facts).select("scope", "profile_id", "ord", "impact_usd", "impact_dec")
     order = [F.col("impact_dec").desc(), F.col("ord").asc()]
-    strategy = model.rank_strategy if model.rank_strategy != "auto" else rank_strategy(model.profiles, 1)
-    if strategy == "buckets":
+    if model.rank_strategy == "buckets":
         ranked = bucketed_positions(r, ["scope"], order)
         return ranked.select("scope", "profile_id", "impact_usd", (F.col("_pos") + 1).cast("int").alias("rank"))
     w = Window.partitionBy("scope").orderBy(*order)
@@ -62,12 +66,14 @@ def rank_profiles(model: Model) -> DataFrame:
 
 def feasibility_score(model: Model, scenario: Scenario = DEFAULT) -> DataFrame:
     """Feasibility per scope and profile (mode full) where the profile has ratings there."""
-    return _rows(model, [scenario], ["full"]).where(F.col("n_ratings") > 0).select("scope", "profile_id", "feasibility")
+    # cells matter only to the share that orients the BMS rating
+    facts = None if scenario.w_bms else model.rating_facts
+    return _rows(model, [scenario], ["full"], facts).where(F.col("n_ratings") > 0).select("scope", "profile_id", "feasibility")
 
 
 def mean_ratings(model: Model) -> DataFrame:
     """Unrounded mean of each input per view (mode, scope) and profile with rows in it."""
-    return _rows(model, [DEFAULT], list(MODES)).where(F.col("n_ratings") > 0).select(
+    return _rows(model, [DEFAULT], list(MODES), model.rating_facts).where(F.col("n_ratings") > 0).select(
         "mode", "scope", "profile_id", *RATING_INPUTS
     )
 
@@ -90,7 +96,7 @@ def orient_ratings(model: Model, scenario: Scenario = DEFAULT, modes=MODES) -> D
 
 def revenue_mix(model: Model) -> DataFrame:
     """Share of one-off and recurring revenue per profile, all countries, 3 years."""
-    return _rows(model).where(F.col("scope") == "all").select("profile_id", "impl_share", "sub_share")
+    return _rows(model, facts=model.market_facts).where(F.col("scope") == "all").select("profile_id", "impl_share", "sub_share")
 
 
 def mode_comparison(model: Model) -> DataFrame:
@@ -103,7 +109,7 @@ def mode_comparison(model: Model) -> DataFrame:
 def scope_totals(model: Model) -> DataFrame:
     """Total mode-full revenue per scope over all profiles."""
     return (
-        _rows(model)
+        _rows(model, facts=model.market_facts)
         .groupBy("scope")
         .agg(F.sum("impact_dec").cast("double").alias("total_usd"))
     )
@@ -117,14 +123,15 @@ def coverage(matrix: DataFrame) -> DataFrame:
 
 
 def flag_scorable(model: Model) -> DataFrame:
-    c = coverage(priority_matrix(model))
+    c = coverage_counts(model)
     return c.select(
         "scope", F.col("total").alias("n_profiles"), F.col("scored").alias("n_scorable"), F.col("pending").alias("n_pending")
     )
 
 
 def coverage_counts(model: Model) -> DataFrame:
-    return coverage(priority_matrix(model))
+    """Profiles placed and pending per scope; placing needs no ranks."""
+    return coverage(_rows(model).select("scope", has_data().alias("has_data")))
 
 
 def classify_quadrants(model: Model) -> DataFrame:

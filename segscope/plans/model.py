@@ -17,7 +17,7 @@ class Model:
     country_data: DataFrame
     feasibility: DataFrame
     codes: list[str]
-    rank_strategy: str = "auto"
+    rank_strategy: str = "buckets"
 
     @classmethod
     def from_tables(cls, tables) -> "Model":
@@ -41,6 +41,16 @@ class Model:
     def facts(self) -> DataFrame:
         return profile_facts(self.profiles, self.country_data, self.feasibility, self.codes)
 
+    @cached_property
+    def market_facts(self) -> DataFrame:
+        """``facts`` for reports on revenue alone: ratings aren't read."""
+        return profile_facts(self.profiles, self.country_data, None, self.codes)
+
+    @cached_property
+    def rating_facts(self) -> DataFrame:
+        """``facts`` for reports on ratings alone: cells aren't read."""
+        return profile_facts(self.profiles, None, self.feasibility, self.codes)
+
     def replace(self, **kw) -> "Model":
         d = dict(
             profiles=self.profiles,
