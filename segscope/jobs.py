@@ -18,7 +18,7 @@ from segscope.functions.dims import country_codes
 from segscope.operators import composition, edits, identity, proposals, quality, reshape, rollups, sizing
 from segscope.operators.scenarios import resolve_scenarios as resolve_scenario_table
 from segscope.operators.scenarios import validate_scenarios as validate_scenario_table
-from segscope.plans import imports, matrix
+from segscope.plans import history, imports, matrix, outlook
 from segscope.plans.model import Model
 from segscope.session import prepare, work_dir
 from segscope.sources import documents
@@ -142,6 +142,16 @@ def matrix_points(spark, base_dir):
     return matrix.matrix_points(_model(spark, base_dir))
 
 
+def rank_ranges(spark, base_dir):
+    """How firm each profile's rank is, given the low and high site estimates of all profiles."""
+    return outlook.rank_ranges(_model(spark, base_dir))
+
+
+def pending_inputs(spark, base_dir):
+    """Every input of the matrix that is still missing, with the profile's market size."""
+    return outlook.pending_inputs(_model(spark, base_dir))
+
+
 def publish_report(spark, base_dir, dest: str | None = None):
     """Scope-all matrix with display labels, written as a header-first CSV (UTF-8)."""
     dest = dest or _run_folder(spark, "publish_report")
@@ -524,6 +534,24 @@ def edit_quadrant_moves(spark, base_dir):
     return j.where(~F.col("old_quadrant").eqNullSafe(F.col("new_quadrant")))
 
 
+def quadrant_history(spark, base_dir):
+    """Every profile's moves between quadrants, month by month, as the edit feed made them."""
+    t = _tables(spark, base_dir)
+    return history.quadrant_history(Model.from_tables(t), t.edits)
+
+
+def market_changes(spark, base_dir):
+    """Revenue gained and lost through edits, per month, country and edited input."""
+    t = _tables(spark, base_dir)
+    return history.market_changes(Model.from_tables(t), t.edits)
+
+
+def request_outcomes(spark, base_dir):
+    """Whether the value a change request asks about was edited afterwards, when, by whom and to what."""
+    t = _tables(spark, base_dir)
+    return history.request_outcomes(t.patch_requests, t.edits, Model.from_tables(t))
+
+
 def propose_patches(spark, base_dir):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
