@@ -22,7 +22,7 @@ from segscope.plans import history, imports, matrix, outlook
 from segscope.plans.model import Model
 from segscope.session import prepare, work_dir
 from segscope.sources import documents
-from segscope.sources.tables import MODEL_TABLES, Tables
+from segscope.sources.tables import MODEL_TABLES, Tables, table_path
 from segscope.streaming.edit_stream import EditStreamJob, edit_stream
 
 # Timestamp stamped on rows created by a document import, so reruns give identical tables.
@@ -565,23 +565,34 @@ def recent_proposals(spark, base_dir):
 # ---- streaming ----------------------------------------------------------------------------------
 
 
-def _stream(spark, base_dir, publish_matrix: bool):
+def _stream(spark, base_dir, dest: str | None, publish_matrix: bool, files_per_batch: int | None = None):
     t = _tables(spark, base_dir)
-    folder = _run_folder(spark, "edit_stream")
-    job = EditStreamJob(spark, {n: t[n] for n in edits.EDITABLE_TABLES}, country_codes(t.countries), f"{folder}/out", publish_matrix)
-    s = edit_stream(spark, base_dir, t.edits.schema, file_pattern="edits.parquet")
-    job.run(s, f"{folder}/checkpoint")
+    dest = (dest or _run_folder(spark, "edit_stream")).rstrip("/")
+    job = EditStreamJob(spark, {n: t[n] for n in edits.EDITABLE_TABLES}, country_codes(t.countries), f"{dest}/out", publish_matrix)
+    job.run(edit_stream(spark, table_path(base_dir, "edits"), t.edits.schema, files_per_batch=files_per_batch), f"{dest}/checkpoint")
     return job
 
 
-def live_priority_matrix(spark, base_dir):
-    """Run the edit stream to the end of the feed and return the last published matrix."""
-    return _stream(spark, base_dir, True).latest("matrix")
+def live_priority_matrix(spark, base_dir, dest: str | None = None, files_per_batch: int | None = None):
+    """Run the edit stream to the end of the feed and return the last published matrix.
 
+    The three stream jobs keep their results and progress in ``dest``. Started
+    again with the same one, they read only what has arrived since.
+    """
+    job = _stream(spark, base_dir, dest, True, files_per_batch)
+    found = job.latest("matrix")
+    return priority_matrix(spark, base_dir) if found is None else found
 
-def stream_apply_edits(spark, base_dir):
-    return _stream(spark, base_dir, False).latest("state").select("table_name", "record_id", "field_name", "value", "seq")
 
+def stream_apply_edits(spark, base_dir, dest: str | None = None, files_per_batch: int | None = None):
+    """The final value of every field that the stream has edited; table snapshots lie in ``dest``."""
+    state = _stream(spark, base_dir, dest, False, files_per_batch).latest("state")
+    columns = "table_name string, record_id string, field_name string, value string, seq long"
+    return spark.createDataFrame([], columns) if state is None else state.select("table_name", "record_id", "field_name", "value", "seq")
 
-def stream_audit_log(spark, base_dir):
-    return _stream(spark, base_dir, False).latest("audit").select("seq", "table_name", "record_id", "field_name", "new_value")
+
+def stream_audit_log(spark, base_dir, dest: str | None = None, files_per_batch: int | None = None):
+    """One audit row for every accepted edit that has arrived."""
+    log = _stream(spark, base_dir, dest, False, files_per_batch).latest("audit")
+    columns = "seq long, table_name string, record_id string, field_name string, new_value string"
+    return spark.createDataFrame([], columns) if log is None else log.select("seq", "table_name", "record_id", "field_name", "new_value")

@@ -59,3 +59,29 @@ def test_stream_jobs_run_over_the_whole_feed(spark, data_root):
     got = jobs.stream_apply_edits(spark, d)
     want = jobs.apply_edits(spark, d).select("table_name", "record_id", "field_name", "value", "seq")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_registered_jobs_resume_from_their_destination(spark, data_root, scratch):
+    """The feed is a folder of part files, and more of them arrive between two runs."""
+    base, here = f"{data_root}/sf0.001", f"{scratch}/tables"
+    os.makedirs(f"{here}/edits.parquet")
+    for name in ("countries", *edits.EDITABLE_TABLES):
+        os.symlink(f"{base}/{name}.parquet", f"{here}/{name}.parquet")
+    runs = ((jobs.live_priority_matrix, "matrix"), (jobs.stream_apply_edits, "values"), (jobs.stream_audit_log, "log"))
+    for part in (range(0, 3), range(3, 5), range(5, 5), range(4, 6)):
+        # the last run also brings a part again under another name: replays
+        _split_feed(f"{base}/edits.parquet", f"{here}/edits.parquet", 6, part)
+        if part == range(4, 6):
+            os.rename(f"{here}/edits.parquet/part-004.parquet", f"{here}/edits.parquet/again.parquet")
+        found = {name: job(spark, here, f"{scratch}/{name}", files_per_batch=1) for job, name in runs}
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    t = Tables(spark, base)
+    batch = edits.apply_edits(t.edits, {n: t[n] for n in edits.EDITABLE_TABLES}, edits.field_registry(spark))
+    assert rows(found["values"]) == rows(batch["final_values"].select(found["values"].columns))
+    assert rows(found["log"]) == rows(batch["audit"].select(found["log"].columns))
+    job = EditStreamJob(spark, {n: t[n] for n in edits.EDITABLE_TABLES}, [], f"{scratch}/values/out")
+    assert rows(job.latest("rejects").select("seq", "reason")) == rows(batch["rejects"].select("seq", "reason"))
+    for name in edits.EDITABLE_TABLES:
+        assert rows(job.snapshot(name)) == rows(batch[name])
+    after = Model(batch["profiles"], batch["country_data"], batch["feasibility"], country_codes(t.countries))
+    assert rows(found["matrix"]) == rows(matrix.priority_matrix(after).select(found["matrix"].columns))
