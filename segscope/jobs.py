@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.dims import country_codes
-from segscope.operators import composition, edits, identity, proposals, quality, reshape, rollups, sizing
+from segscope.operators import composition, edits, identity, proposals, quality, repair, reshape, rollups, sizing
 from segscope.operators.scenarios import resolve_scenarios as resolve_scenario_table
 from segscope.operators.scenarios import validate_scenarios as validate_scenario_table
-from segscope.plans import history, imports, matrix, outlook
+from segscope.plans import history, imports, matrix, merge, outlook
 from segscope.plans.model import Model
 from segscope.session import prepare, work_dir
 from segscope.sources import documents
@@ -405,6 +405,13 @@ def import_profile_documents(spark, base_dir, dest: str | None = None):
     )
 
 
+def merge_documents(spark, base_dir, dest: str | None = None):
+    """Reload the listed documents into the current tables, under ``dest``, without losing edits."""
+    t = _tables(spark, base_dir)
+    dest = dest or _run_folder(spark, "merge")
+    return merge.merge_documents(t.profile_docs, t.edits, {n: t[n] for n in MODEL_TABLES}, country_codes(t.countries), dest, IMPORT_STAMP)
+
+
 def load_model(spark, base_dir):
     """Scan the model tables (falling back to the documents) and report what was loaded."""
     t = _tables(spark, base_dir)
@@ -439,6 +446,13 @@ def check_constraints(spark, base_dir):
     return quality.check_constraints(t.profiles, t.country_data, t.feasibility, country_codes(t.countries))
 
 
+def repair_model(spark, base_dir, dest: str | None = None):
+    """Market and rating tables that pass every constraint, written to ``dest``, and what was changed for it."""
+    t = _tables(spark, base_dir)
+    dest = dest or _run_folder(spark, "repair")
+    return repair.repair_model(t.profiles, t.country_data, t.feasibility, country_codes(t.countries), dest)
+
+
 def reconcile_fields(spark, base_dir):
     t = _tables(spark, base_dir)
     return quality.reconcile_fields(_docs(spark, base_dir), t.profiles, t.country_data)
