@@ -54,13 +54,13 @@ def priority_matrix(spark, base_dir):
 def scenario_sweep(spark, base_dir):
     """The matrix under every stored scenario (merged onto the defaults) and every mode."""
     t = _tables(spark, base_dir)
-    return matrix.scenario_sweep(Model.from_tables(t), matrix.scenarios_from_overrides(t.scenario_overrides))
+    return matrix.scenario_sweep(Model.from_tables(t), resolve_scenario_table(t.scenario_overrides))
 
 
 def scenario_quadrant_moves(spark, base_dir):
     """Per stored scenario, profiles whose quadrant differs from the default scenario's."""
     t = _tables(spark, base_dir)
-    return matrix.scenario_quadrant_moves(Model.from_tables(t), matrix.scenarios_from_overrides(t.scenario_overrides))
+    return matrix.scenario_quadrant_moves(Model.from_tables(t), resolve_scenario_table(t.scenario_overrides))
 
 
 def mode_comparison(spark, base_dir):

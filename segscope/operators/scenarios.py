@@ -5,8 +5,7 @@ JSON documents merged onto the defaults: objects merge recursively; scalars,
 arrays and explicit nulls replace; a document that does not parse gives the
 defaults. Resolution runs in Spark on the override table (``try_parse_json``
 and ``try_variant_get`` per leaf), so a table of many what-ifs resolves in one
-pass; the resolved parameter rows are then small configuration that the
-scoring job turns into literals.
+pass, and the scoring job joins the resolved rows.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscope.functions.dims import bounded_rows
-
-MAX_SCENARIOS = 10_000
-
 DEFAULT_LABELS = {
     "high_impact_high_feas": "Go now",
     "high_impact_low_feas": "Build to win",
@@ -139,13 +134,3 @@ def validate_scenarios(scenario_overrides: DataFrame) -> DataFrame:
 
 
 _WEIGHT_KEYS = ("need_perception", "hw_gap", "similar_clients_exist", "bms_penetration_effect", "sustainment_upside")
-
-
-def collect_scenarios(resolved: DataFrame, limit: int = MAX_SCENARIOS) -> list[Scenario]:
-    """Bring resolved parameter rows (configuration, size-checked) to the driver."""
-    rows = bounded_rows(resolved, limit, "scenarios")
-    out = []
-    for r in sorted(rows, key=lambda r: r["scenario_id"]):
-        d = r.asDict()
-        out.append(Scenario(d.pop("scenario_id"), {k: d.get(k) for k, _, _, _ in LEAVES}))
-    return out

@@ -30,7 +30,7 @@ from segscope.functions.expressions import (
     unit_to_score,
 )
 from segscope.operators.model import profile_facts
-from segscope.operators.ranking import bucketed_positions
+from segscope.operators.ranking import bucketed_positions, exact_medians
 from segscope.operators.scenarios import DEFAULT, Scenario
 
 ALL = "all"
@@ -255,9 +255,16 @@ def _is_middle(pos: Column, n: Column) -> Column:
     return (pos == F.floor((n - 1) / 2)) | (pos == F.floor(n / 2))
 
 
+def classified(r: DataFrame, part: list[str]) -> DataFrame:
+    """Rows with impact_score, feasibility and has_data, classified by the exact medians of each ``part``."""
+    medians = exact_medians(r.where("has_data"), part, ["impact_score", "feasibility"])
+    medians = medians.withColumnsRenamed({"impact_score_median": "_x_med", "feasibility_median": "_y_med"})
+    return _classify(r.join(medians, part, "left"))
+
+
 def _classify(r: DataFrame) -> DataFrame:
     """Thresholds (medians or manual values) and the quadrant of every scorable row."""
-    use_median = (_view_field("thresholds_mode") == "median") & (F.col("_hd_n") > 0)
+    use_median = (_view_field("thresholds_mode") == "median") & F.col("_x_med").isNotNull()
     r = r.withColumn("threshold_x", F.when(use_median, F.col("_x_med")).otherwise(_view_field("threshold_impact")))
     r = r.withColumn("threshold_y", F.when(use_median, F.col("_y_med")).otherwise(_view_field("threshold_feasibility")))
     hi_x = F.col("impact_score") >= F.col("threshold_x")
@@ -305,18 +312,10 @@ def _ranked_by_window(r: DataFrame, part: list[str]) -> DataFrame:
 
 def _ranked_by_buckets(r: DataFrame, part: list[str]) -> DataFrame:
     """Range-bucketed positions: no task ever holds a whole view."""
-    r = bucketed_positions(r, part, [F.col("impact_dec").asc(), F.col("ord").asc()], value=F.col("has_data").cast("int"))
-    r = r.withColumnRenamed("_before", "_hd_pos").withColumnRenamed("_total", "_hd_n")
-    maxima = r.groupBy(*part).agg(F.max("impact_usd").alias("_max"))
-    r = r.join(maxima, part)
+    r = bucketed_positions(r, part, [F.col("impact_dec").asc(), F.col("ord").asc()])
+    r = r.join(r.where("_pos = _n - 1").select(*part, F.col("impact_usd").alias("_max")), part)
     r = r.withColumn("impact_score", impact_score(F.col("_pos"), F.col("_n"), F.col("_max")))
-    x_med = r.where(F.col("has_data") & _is_middle(F.col("_hd_pos"), F.col("_hd_n"))).groupBy(*part).agg(
-        F.avg("impact_score").alias("_x_med")
-    )
-    scorable = r.where(F.col("has_data")).select(*part, "profile_id", "feasibility")
-    f = bucketed_positions(scorable, part, [F.col("feasibility").asc(), F.col("profile_id").asc()])
-    y_med = f.where(_is_middle(F.col("_pos"), F.col("_n"))).groupBy(*part).agg(F.avg("feasibility").alias("_y_med"))
-    return r.join(x_med, part, "left").join(y_med, part, "left")
+    return classified(r, part)
 
 
 # View parameters still needed once a row is scored; everything else is dropped before ranking.
@@ -348,8 +347,7 @@ def ranked_matrix(scored: DataFrame, strategy: str = "buckets", by: tuple[str, .
     r = scored.withColumn("has_data", has_data())
     r = r.withColumn("v", F.struct(*[F.col(f"v.{f}").alias(f) for f in RANK_FIELDS]))
     part = [*by, "view_id", "scope"]
-    r = _ranked_by_buckets(r, part) if strategy == "buckets" else _ranked_by_window(r, part)
-    return _classify(r)
+    return _ranked_by_buckets(r, part) if strategy == "buckets" else _classify(_ranked_by_window(r, part))
 
 
 MATRIX_COLUMNS = ("scope", "profile_id", "impact_usd", "impact_score", "feasibility", "has_data", "quadrant")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segscope.functions.expressions import MODES, RATING_INPUTS, money_label, rating_label
-from segscope.operators.scenarios import DEFAULT, Scenario, collect_scenarios, resolve_scenarios
+from segscope.operators.scenarios import DEFAULT, Scenario
 from segscope.operators.ranking import bucketed_positions
 from segscope.operators.scoring import MATRIX_COLUMNS, has_data, impact_score, score_views, scored_rows, view_literals
+from segscope.operators.sweep import sweep
 from segscope.plans.model import Model
 
 
@@ -200,18 +201,13 @@ def matrix_points(model: Model) -> DataFrame:
     )
 
 
-def scenarios_from_overrides(scenario_overrides: DataFrame) -> list[Scenario]:
-    """Resolve override documents in Spark and bring the (small) parameter rows back."""
-    return collect_scenarios(resolve_scenarios(scenario_overrides))
-
-
-def scenario_sweep(model: Model, scenarios: list[Scenario]) -> DataFrame:
-    """The priority matrix under every scenario and every mode."""
-    m = _views(model, scenarios, list(MODES))
+def scenario_sweep(model: Model, scenarios: DataFrame) -> DataFrame:
+    """The priority matrix under every scenario (see ``resolve_scenarios``) and every mode."""
+    m = sweep(model.facts, model.codes, scenarios)
     return m.select("scenario_id", "mode", *MATRIX_COLUMNS, "quadrant_key")
 
 
-def scenario_quadrant_moves(model: Model, scenarios: list[Scenario]) -> DataFrame:
+def scenario_quadrant_moves(model: Model, scenarios: DataFrame) -> DataFrame:
     """Per scenario (in its own mode), profiles whose quadrant differs from the default scenario.
 
     Quadrants compare by position (high/low impact × feasibility), so a
@@ -220,7 +216,7 @@ def scenario_quadrant_moves(model: Model, scenarios: list[Scenario]) -> DataFram
     base = _views(model, [DEFAULT]).select(
         "scope", "profile_id", F.col("quadrant_key").alias("default_key"), F.col("quadrant").alias("default_quadrant")
     )
-    other = _views(model, scenarios).select("scenario_id", "mode", "scope", "profile_id", "quadrant_key", "quadrant")
+    other = sweep(model.facts, model.codes, scenarios, every_mode=False).select("scenario_id", "mode", "scope", "profile_id", "quadrant_key", "quadrant")
     j = other.join(base, ["scope", "profile_id"])
     return j.where(~F.col("quadrant_key").eqNullSafe(F.col("default_key"))).select(
         "scenario_id", "mode", "scope", "profile_id", "default_quadrant", F.col("quadrant").alias("scenario_quadrant")

@@ -2,7 +2,9 @@
 
 import pytest
 
-from segscope.operators.scenarios import DEFAULT
+from segscope.functions.expressions import MODES
+from segscope.operators.scenarios import DEFAULT, LEAVES
+from segscope.operators.scoring import score_views
 from segscope.plans import matrix
 from segscope.plans.model import Model
 from segscope.sources.tables import Tables
@@ -13,10 +15,17 @@ COLS = ["scenario_id", "mode", "scope", "profile_id", "impact_usd", "impact_scor
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_buckets_equal_window(spark, data_root, folder):
     base = Model.from_tables(Tables(spark, f"{data_root}/{folder}"))
-    scenarios = [DEFAULT, DEFAULT.with_values(normalization="linear"), DEFAULT.with_values(aggregation="max")]
+    scenarios = [DEFAULT, DEFAULT.with_values(normalization="linear"), DEFAULT.with_values(aggregation="max"), DEFAULT.with_values(w_bms=0.5, w_need=None, horizon_years=1, thresholds_mode="manual")]
     scenarios = [s.__class__(f"s{i}", s.values) for i, s in enumerate(scenarios)]
-    a = matrix.scenario_sweep(base.replace(rank_strategy="window"), scenarios).select(COLS).collect()
-    b = matrix.scenario_sweep(base.replace(rank_strategy="buckets"), scenarios).select(COLS).collect()
+    score = lambda strategy: score_views(None, None, None, base.codes, scenarios, list(MODES), base.facts, strategy).select(COLS).collect()
+    table = spark.createDataFrame([(s.scenario_id, *[s.values[n] for n, *_ in LEAVES]) for s in scenarios], "scenario_id string, " + ", ".join(f"{n} {t}" for n, _, t, _ in LEAVES))
+    swept = matrix.scenario_sweep(base, table).select(COLS).collect()
+    expected = score("window")
+    for found in (score("buckets"), swept):
+        _same(expected, found)
+
+
+def _same(a, b):
     def key(r):
         return (r["scenario_id"], r["mode"], r["scope"], r["profile_id"])
 
