@@ -68,7 +68,9 @@ def exact_medians(df: DataFrame, group_cols: list[str], columns: list[str]) -> D
 
     Counts by narrow ranges of the values tell in which range the middle lies;
     only the values there are put in order. Everything else is a sum, so no
-    group is sorted or held in one task.
+    group is sorted or held in one task. Both small results are written, so that
+    Spark knows their size and can send them to the rows instead of sorting all
+    rows by group.
     """
     each = F.array(*[F.struct(F.lit(c).alias("_which"), F.col(c).alias("_x")) for c in columns])
     x = df.select(*group_cols, F.inline(each)).where("_x is not null").withColumn("_range", F.floor(F.col("_x") * 1000))
@@ -81,11 +83,12 @@ def exact_medians(df: DataFrame, group_cols: list[str], columns: list[str]) -> D
         F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
     low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
-    middle = counts.where((F.col("_first") <= high) & (F.col("_first") + F.col("_c") > low)).drop("_c")
+    middle = materialize(counts.where((F.col("_first") <= high) & (F.col("_first") + F.col("_c") > low)).drop("_c"), "middles")
     values = x.join(middle, [*part, "_range"]).groupBy(*part, "_x").agg(F.count(F.lit(1)).alias("_c"), F.min("_first").alias("_first"), F.min("_n").alias("_n"))
     w = Window.partitionBy(*part).orderBy("_x")
     start = F.min("_first").over(w.rowsBetween(Window.unboundedPreceding, 0)) + F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")
     values = values.withColumn("_at", start)
     holds = lambda place: ((F.col("_at") <= place) & (place < F.col("_at") + F.col("_c"))).cast("int")
     share = F.col("_x") * (holds(low) + holds(high))
-    return values.groupBy(*group_cols).agg(*[(F.sum(F.when(F.col("_which") == c, share)) / 2).alias(f"{c}_median") for c in columns])
+    medians = values.groupBy(*group_cols).agg(*[(F.sum(F.when(F.col("_which") == c, share)) / 2).alias(f"{c}_median") for c in columns])
+    return materialize(medians, "medians")
