@@ -430,7 +430,7 @@ def export_documents(spark, base_dir, dest: str | None = None):
     t = _tables(spark, base_dir)
     m = Model.from_tables(t)
     dest = dest or _run_folder(spark, "documents")
-    return imports.export_documents(t.profiles, m.cells, dest)
+    return imports.export_documents(t.profiles, m.cells, m.ratings, dest)
 
 
 # ---- data quality ---------------------------------------------------------------------------

@@ -176,63 +176,80 @@ def _section_status(*cols) -> F.Column:
     return F.when(present, F.lit("researched")).otherwise(F.lit("preliminary"))
 
 
-def legacy_documents(profiles: DataFrame, cells: DataFrame) -> DataFrame:
+# Market attributes that a document states once, by section: its keys and the cell columns behind them.
+ATTRIBUTE_SECTIONS = {
+    "brands_range": {"low": "brands_range_low", "high": "brands_range_high", "rationale": "brands_range_rationale", "source": "brands_range_source"},
+    "typical_site_sqft": {"low": "typical_site_sqft_low", "high": "typical_site_sqft_high", "nominal": "typical_site_sqft_nominal"},
+    "market_concentration": {"value": "market_concentration_value", "rationale": "market_concentration_rationale", "source": "market_concentration_source"},
+    "bms_penetration": {"value": "bms_penetration_value", "rationale": "bms_penetration_rationale", "source": "bms_penetration_source"},
+}
+
+
+def _legacy_scale(x: F.Column) -> F.Column:
+    """A 1..7 rating on the documents' 1..10 scale, with the fraction that leads back to it."""
+    return (x.cast("double") - 1) / 6 * 9 + 1
+
+
+def _attributes(cells: DataFrame) -> DataFrame:
+    """Per profile, each section's attributes from the newest cell that has any of them."""
+    newest = F.struct("updated_at", "id")
+    sections = []
+    for name, keys in ATTRIBUTE_SECTIONS.items():
+        value = F.struct(*[(_legacy_scale(F.col(c)) if c == "bms_penetration_value" else F.col(c)).alias(k) for k, c in keys.items()])
+        stated = F.coalesce(*[F.col(c).cast("string") for c in keys.values()]).isNotNull()
+        sections.append(F.max_by(value, F.when(stated, newest)).alias(name))
+    return cells.groupBy("profile_id").agg(*sections)
+
+
+def _legacy_ratings(ratings: DataFrame) -> DataFrame:
+    """Per profile, the means of its ratings over countries and project types, as a document nests them."""
+    mean = {k: _legacy_scale(F.sum(k).cast("double") / F.count(k)).alias(k) for k in RATING_INPUTS}
+    g = ratings.groupBy("profile_id").agg(*mean.values())
+    capacity = F.struct(*[k for k in RATING_INPUTS if k != "need_perception"]).alias("delivery_capacity")
+    return g.select("profile_id", F.struct("need_perception", capacity).alias("feasibility_inputs"))
+
+
+def legacy_documents(profiles: DataFrame, cells: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
     """One legacy-shape nested document per profile, stamped preliminary, with a
-    researched/preliminary status per section."""
-    by_country = cells.groupBy("profile_id").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    "country_code",
-                    F.struct(
-                        F.struct(
-                            F.col("sites_low").alias("low"), F.col("sites_high").alias("high"), F.col("sites_nominal").alias("nominal")
-                        ).alias("sites"),
-                        F.col("sites_rationale"),
-                        F.struct(
-                            F.col("impl_addressable_pct").alias("addressable_pct"), F.col("impl_avg_ticket_usd").alias("avg_ticket_usd")
-                        ).alias("implementation"),
-                        F.struct(
-                            F.col("sub_addressable_pct").alias("addressable_pct"), F.col("sub_arpu_monthly_usd").alias("arpu_monthly_usd")
-                        ).alias("subscription"),
-                    ),
-                )
-            )
-        ).alias("by_country"),
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    F.concat(F.lit("by_country."), F.col("country_code"), F.lit(".sites")),
-                    _section_status(F.col("sites_low"), F.col("sites_high"), F.col("sites_nominal")),
-                )
-            )
-        ).alias("status"),
-    )
-    p = profiles.select(
-        F.col("id").alias("profile_id"),
-        "id",
-        "display_name",
-        "kp_segment_id",
-        "pain_points",
+    researched/preliminary status per section.
+
+    With ``ratings``, ``cells`` has the market attributes too, and documents hold
+    both. They state them once per profile, so values that differ between
+    countries are reduced: ratings to their mean, attributes to the newest.
+    """
+    numbers = {
+        "sites": {"low": "sites_low", "high": "sites_high", "nominal": "sites_nominal", "rationale": "sites_rationale"},
+        "implementation": {"addressable_pct": "impl_addressable_pct", "avg_ticket_usd": "impl_avg_ticket_usd"},
+        "subscription": {"addressable_pct": "sub_addressable_pct", "arpu_monthly_usd": "sub_arpu_monthly_usd"},
+    }
+    block = F.struct(*[F.struct(*[F.col(c).alias(k) for k, c in keys.items()]).alias(part) for part, keys in numbers.items()])
+    status = F.array(*[
+        F.struct(F.concat(F.lit("by_country."), F.col("country_code"), F.lit(f".{part}")), _section_status(*[F.col(c) for k, c in keys.items() if k != "rationale"]))
+        for part, keys in numbers.items()
+    ])
+    j = profiles.select(F.col("id").alias("profile_id"), "id", "display_name", "kp_segment_id", "pain_points").join(
+        cells.groupBy("profile_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("country_code", block))).alias("by_country"), F.flatten(F.collect_list(status)).alias("_status")
+        ), "profile_id", "left",
     )
-    j = p.join(by_country, "profile_id", "left")
-    empty_status = F.create_map().cast("map<string,string>")
+    sections = []
+    if ratings is not None:
+        j = j.join(_attributes(cells), "profile_id", "left").join(_legacy_ratings(ratings), "profile_id", "left")
+        sections = [*ATTRIBUTE_SECTIONS, "feasibility_inputs"]
+    stated = [F.struct(F.lit(s), _section_status(F.col(s))) for s in sections]
+    entries = F.concat(F.coalesce("_status", F.array().cast("array<struct<col1:string,col2:string>>")), F.array(*stated).cast("array<struct<col1:string,col2:string>>"))
     return j.select(
         "id",
         "display_name",
         F.coalesce(F.col("kp_segment_id"), F.lit("")).alias("kp_segment_id"),
         F.lit(True).alias("preliminary"),
-        F.struct(
-            F.col("pain_points"),
-            F.col("by_country"),
-            F.coalesce(F.col("status"), empty_status).alias("validation_status"),
-        ).alias("market_analysis"),
+        F.struct("pain_points", "by_country", *sections, F.map_from_entries(entries).alias("validation_status")).alias("market_analysis"),
     )
 
 
-def export_documents(profiles: DataFrame, cells: DataFrame, dest: str) -> DataFrame:
+def export_documents(profiles: DataFrame, cells: DataFrame, ratings: DataFrame, dest: str) -> DataFrame:
     """Write one legacy-shape JSON document per profile (JSON Lines) and return them as written."""
-    docs = legacy_documents(profiles, cells)
+    docs = legacy_documents(profiles, cells, ratings)
     docs.write.mode("overwrite").json(dest)
     spark = profiles.sparkSession
     return spark.read.schema(docs.schema).json(dest)

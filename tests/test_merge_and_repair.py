@@ -5,12 +5,15 @@ from decimal import Decimal as D, InvalidOperation
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from segscope import jobs
 from segscope.operators import quality
 from segscope.operators.edits import apply_edits, field_registry
 from segscope.operators.repair import repair_model
+from segscope.plans.imports import documents_to_tables, export_documents
 from segscope.plans.merge import MARKET, merge_documents
+from segscope.session import materialize
 from segscope.sources.documents import ingest_documents, shred_cells
 from segscope.sources.tables import MODEL_TABLES, Tables
 
@@ -81,6 +84,22 @@ def test_any_text_can_be_a_country_key(spark):
     assert cells == {k: (i, None) for i, k in enumerate(keys)} | {"none": (None, None)}
 
 
+def test_exported_documents_import_as_the_same_tables(spark, data_root, scratch):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    first = documents_to_tables(t.profile_docs, CODES, "2026-12-31 00:00:00")
+    tables = {n: materialize(first[n], n) for n in ("profiles", "country_data", "feasibility")}
+    export_documents(*tables.values(), f"{scratch}/docs")
+    lines = spark.read.text(f"{scratch}/docs").select(F.col("value").alias("body"), F.get_json_object("value", "$.id").alias("id"))
+    docs = lines.select(F.concat("id", F.lit(".yml")).alias("file_name"), F.lit(1).cast("long").alias("listed_pos"), "body")
+    again = documents_to_tables(docs, CODES, "2026-12-31 00:00:00")
+    assert tables["country_data"].count() > 100 and tables["feasibility"].count() > 100
+    for name in ("country_data", "feasibility"):
+        a, b = tables[name].drop("sites_rationale"), again[name].drop("sites_rationale")
+        assert a.exceptAll(b).collect() == [] and b.exceptAll(a).collect() == []
+    status = spark.read.json(f"{scratch}/docs").select("market_analysis.validation_status.*")
+    assert {"feasibility_inputs", "bms_penetration", "by_country.US.subscription"} <= set(status.columns)
+
+
 def test_repaired_tables_pass_every_constraint(spark, base, scratch):
     t = Tables(spark, base)
     report = repair_model(t.profiles, t.country_data, t.feasibility, CODES, f"{scratch}/once").collect()
