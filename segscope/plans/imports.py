@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.expressions import RATING_INPUTS
+from segscope.operators.edits import FIELDS
 from segscope.operators.reshape import backfill_attributes, fan_out_ratings, insert_missing, rescale_ratings, rubric_seed
 from segscope.operators.quality import validate_documents
 from segscope.sources.documents import (
@@ -21,7 +22,7 @@ from segscope.sources.documents import (
     profile_attributes,
     shred_cells,
 )
-from segscope.sources.tables import MODEL_TABLES
+from segscope.sources.tables import MODEL_TABLES, table_path
 
 AUDIT_SCHEMA = (
     "id string, table_name string, record_id string, field_name string, old_value string, "
@@ -135,15 +136,34 @@ def import_profile_documents(
     )
 
 
+# Types of the columns that aren't edited; those of the others are in FIELDS.
+KEY_TYPES = {
+    "profiles": {"id": "string", "ord": "bigint", "created_at": "timestamp", "updated_at": "timestamp"},
+    "country_data": {"id": "string", "profile_id": "string", "country_code": "string", "updated_at": "timestamp"},
+    "feasibility": {"id": "string", "profile_id": "string", "country_code": "string", "project_type": "string", "updated_at": "timestamp"},
+    "feasibility_descriptions": {"input_name": "string", "project_type": "string", "updated_at": "timestamp"},
+}
+
+
+def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One model table, after comparing the types in every part file with the fixed ones."""
+    # merging the schemas opens the footer of each part file, in parallel on the executors
+    df = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name))
+    types = KEY_TYPES[name] | {target: kind for table, _, target, _, kind in FIELDS if table == name}
+    found = dict(df.dtypes)
+    wrong = [f"{c} is {found.get(c, 'missing')}, not {t}" for c, t in types.items() if found.get(c) != t]
+    if wrong:
+        raise ValueError(f"{name}: {'; '.join(wrong)}")
+    return df
+
+
 def load_model(spark: SparkSession, tables_dir: str, profile_docs: DataFrame, codes: list[str], as_of: str) -> tuple[dict, str, str | None]:
-    """The four model tables, scanned from ``tables_dir``; if any scan fails, the whole
-    model comes from the documents instead. Returns (tables, source, error)."""
+    """The four model tables, scanned from ``tables_dir`` with fixed types; if any table or part
+    of one is missing, broken or of other types, the whole model comes from the documents
+    instead. Returns (tables, source, error)."""
     try:
-        t = {n: spark.read.parquet(f"{tables_dir.rstrip('/')}/{n}.parquet") for n in MODEL_TABLES}
-        for df in t.values():
-            df.schema  # resolves the scan now, so a missing or broken table fails here
-        return t, "tables", None
-    except (PySparkException, Py4JJavaError) as e:
+        return {n: scan_table(spark, tables_dir, n) for n in MODEL_TABLES}, "tables", None
+    except (PySparkException, Py4JJavaError, ValueError) as e:
         d = documents_to_tables(profile_docs, codes, as_of)
         seed = rubric_seed(spark).withColumn("updated_at", F.lit(as_of).cast("timestamp"))
         t = {

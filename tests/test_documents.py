@@ -112,3 +112,14 @@ def test_extrapolation_matches_committed_examples(spark):
 def test_country_codes_in_display_order(spark):
     c = spark.createDataFrame([("US", 2), ("CL", 0), ("MX", 1)], "code string, ord int")
     assert country_codes(c) == ["CL", "MX", "US"]
+
+
+def test_a_folder_of_files_gives_the_same_rows_as_the_table(spark, data_root, scratch):
+    table = spark.read.parquet(f"{data_root}/sf0.001/profile_docs.parquet").select("file_name", "listed_pos", "body")
+    rows = table.collect()
+    for r in rows:
+        if r.body is not None:
+            with open(f"{scratch}/{r.file_name}", "w", encoding="utf-8", newline="") as f:
+                f.write(r.body)
+    found = documents.document_files(spark, scratch, table.where("listed_pos is not null"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted((tuple(r) for r in rows if not r.file_name.startswith("_")), key=str)

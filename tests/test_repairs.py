@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from segscope import jobs
 from segscope.operators import edits, quality
 from segscope.plans import imports
@@ -72,3 +75,20 @@ def test_ingest_reports_missing_files(spark, scratch, data_root):
     records = jobs.ingest_documents(spark, f"{data_root}/sf0.01", f"{scratch}/errors").count()
     feed = spark.read.parquet(f"{data_root}/sf0.01/profile_docs.parquet").where("listed_pos is not null")
     assert records + spark.read.json(f"{scratch}/errors").count() == feed.count()
+
+
+@pytest.mark.parametrize("fault", ["none", "type", "part"])
+def test_load_model_checks_types_in_every_part(spark, scratch, data_root, fault):
+    source = f"{data_root}/sf0.001"
+    for name in ("profiles", "country_data", "feasibility", "feasibility_descriptions"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "country_data" and fault == "type":
+            table = table.withColumn("sites_nominal", F.col("sites_nominal").cast("string"))
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    if fault == "part":
+        with open(f"{scratch}/feasibility.parquet/part-broken.parquet", "w") as f:
+            f.write("made up for the test: not a Parquet file")
+    feed = spark.read.parquet(f"{source}/profile_docs.parquet")
+    tables, origin, error = imports.load_model(spark, scratch, feed, ["CL", "MX", "US"], "2026-01-01 00:00:00")
+    assert (origin, error is None) == (("tables", True) if fault == "none" else ("documents", False))
+    assert tables["country_data"].count() > 0
