@@ -152,6 +152,11 @@ def pending_inputs(spark, base_dir):
     return outlook.pending_inputs(_model(spark, base_dir))
 
 
+def estimate_inputs(spark, base_dir):
+    """Every input of the matrix with an estimate from the rest of the model, to fill gaps and spot odd values."""
+    return outlook.estimate_inputs(_model(spark, base_dir))
+
+
 def publish_report(spark, base_dir, dest: str | None = None):
     """Scope-all matrix with display labels, written as a header-first CSV (UTF-8)."""
     dest = dest or _run_folder(spark, "publish_report")

@@ -1,4 +1,4 @@
-"""Reports on how firm and how complete the matrix is: rank ranges and pending inputs."""
+"""Reports on how firm and how complete the matrix is: rank ranges, pending inputs and estimates for them."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from segscope.plans.model import Model
 AMOUNT = "decimal(38,6)"
 # Ratings that the default scenario weighs.
 MATRIX_RATINGS = ("need_perception", "hw_gap")
+# Ratios between inputs are counted in steps of a thousandth of a power of e.
+RATIO_STEPS = 1000
 
 
 def _revenue(cell: str, sites: str) -> Column:
@@ -92,3 +94,51 @@ def pending_inputs(model: Model) -> DataFrame:
     rows = scored_rows(facts, model.codes, view_literals([DEFAULT], None), ("pending", "total"))
     rows = rows.select("profile_id", "scope", has_data().alias("placed"), "total", F.explode("pending").alias("x"))
     return rows.where("scope = x.country_code").select("profile_id", "x.country_code", "x.project_type", "x.field", "placed", F.col("total").alias("impact_usd"))
+
+
+def estimate_inputs(model: Model) -> DataFrame:
+    """Every expected input with its value, if it has one, and an estimate that doesn't depend on that value.
+
+    A field's values of one profile move together: a segment with many sites in
+    one country has many in the next. So an input is estimated from the
+    profile's other values of the field, each scaled by the typical ratio of the
+    two places (country and project type), and the mean is taken. A profile
+    without other values gets the place's median; failing that, the mean of all
+    other values of the field. There is no estimate if there are none.
+
+    Profiles fall into two halves, and each half's ratios and medians are
+    learned from the other, so that no value has a part in its own estimate.
+    Ratios are medians weighted by the value to scale, which keeps errors in the
+    field's own unit small. They come from counts, so reruns agree and no group
+    of values is held in one task.
+    """
+    place = lambda x: F.concat_ws("|", x["country_code"], x["project_type"])
+    entry = lambda source, value: F.struct(source.alias("source"), value.alias("seen"))
+    half = F.crc32(F.col("profile_id").cast("binary")) % 2
+    inputs = model.facts.select("profile_id", half.alias("half"), expected_inputs(model.codes).alias("inputs"))
+    x = F.col("x")
+    others = F.filter("inputs", lambda o: (o["field"] == x["field"]) & (place(o) != place(x)) & (o["value"] >= 0))
+    rows = inputs.select("*", F.explode("inputs").alias("x")).select(
+        "profile_id", "half", "x.*", place(x).alias("place"), F.transform(others, lambda o: entry(place(o), o["value"])).alias("others")
+    )
+
+    # The ratio to a constant 1, under an empty source, is the place's median.
+    sources = F.array_append("others", entry(F.lit(""), F.lit(1.0)))
+    pairs = rows.where("value > 0").select((1 - F.col("half")).alias("half"), "field", "place", "value", F.inline(sources)).where("seen > 0")
+    step = F.round(F.log(F.col("value") / F.col("seen")) * RATIO_STEPS).cast("int")
+    keys = ["half", "field", "place", "source"]
+    counts = pairs.groupBy(*keys, step.alias("step")).agg(F.sum(F.ceil("seen")).alias("weight"))
+    ratios = counts.groupBy(*keys).agg(F.exp(F.percentile("step", 0.5, F.col("weight")) / RATIO_STEPS).alias("ratio"))
+    ratios = ratios.groupBy(*keys[:3]).agg(F.map_from_entries(F.collect_list(F.struct("source", "ratio"))).alias("ratios"))
+    exact = F.col("value").cast("decimal(18,2)")
+    fields = rows.groupBy("field").agg(F.sum(exact).alias("sum"), F.count("value").alias("n"))
+
+    # Both tables have a few rows for each country, whatever the number of profiles.
+    found = rows.join(F.broadcast(ratios), keys[:3], "left").join(F.broadcast(fields), "field")
+    scaled = F.aggregate("others", F.lit(0.0), lambda total, o: total + o["seen"] * F.coalesce(F.col("ratios")[o["source"]], F.lit(1.0)))
+    rest = F.try_divide(F.col("sum") - F.coalesce(exact, F.lit(0)), F.col("n") - F.col("value").isNotNull().cast("int")).cast("double")
+    estimate = F.coalesce(F.try_divide(scaled, F.size("others")), F.col("ratios")[""], rest)
+    low = F.when(F.col("field").isin(*MATRIX_RATINGS), 1.0).otherwise(0.0)
+    high = F.when(F.col("field").isin(*MATRIX_RATINGS), 7.0).when(F.col("field").endswith("_pct"), 100.0)
+    bounded = F.when(estimate.isNotNull(), F.least(F.greatest(estimate, low), high))
+    return found.select("profile_id", "country_code", "project_type", "field", "value", bounded.alias("estimate"))

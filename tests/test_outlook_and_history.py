@@ -3,13 +3,14 @@
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal as D
+from statistics import median
 
 import pytest
 
 from segscope import jobs
 from segscope.operators.edits import apply_edits, field_registry
 from segscope.operators.proposals import route
-from segscope.plans import history, matrix
+from segscope.plans import history, matrix, outlook
 from segscope.plans.model import Model
 from segscope.sources.tables import MODEL_TABLES, Tables
 from pyspark.sql import functions as F
@@ -74,6 +75,50 @@ def test_pending_inputs(spark, base, world):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_estimates_are_close_and_complete(spark, base, world):
+    _, model, *_ = world
+    rows = jobs.estimate_inputs(spark, base).collect()
+    keys = {r[:4] for r in rows}
+    assert len(keys) == len(rows) == 9 * len(model.codes) * model.profiles.count()
+    pending = {tuple(r)[:4] for r in jobs.pending_inputs(spark, base).collect()}
+    assert {r[:4] for r in rows if r.value is None} == pending
+    values = defaultdict(list)
+    for r in rows:
+        low, high = (1, 7) if r.project_type else (0, 100 if r.field.endswith("_pct") else float("inf"))
+        assert low <= r.estimate <= high
+        if r.value is not None:
+            values[r.field, r.country_code].append((r.value, r.estimate))
+    errors = defaultdict(lambda: [0, 0])
+    for (field, _), pairs in values.items():
+        middle = median(v for v, _ in pairs)
+        errors[field][0] += sum(abs(e - v) for v, e in pairs)
+        errors[field][1] += sum(abs(middle - v) for v, _ in pairs)
+    for field, (ours, medians) in errors.items():
+        assert ours <= medians * (0.75 if field == "sites_nominal" else 1 / 3), field
+
+
+def test_a_value_has_no_part_in_its_own_estimate(spark, world):
+    t, model, *_ = world
+    some = [r.id for r in model.profiles.orderBy("ord").limit(12).collect()]
+    small = model.replace(profiles=model.profiles.where(F.col("id").isin(some)))
+    before = {r[:4]: r for r in outlook.estimate_inputs(small).collect()}
+    for who in some[:3]:
+        own = F.col("profile_id") == who
+        here = own & (F.col("country_code") == "US")
+        cells = small.country_data.withColumn("impl_avg_ticket_usd", F.when(here, F.lit(987654).cast("decimal(12,2)")).otherwise(F.col("impl_avg_ticket_usd")))
+        after = {r[:4]: r for r in outlook.estimate_inputs(small.replace(country_data=cells)).collect()}
+        key = (who, "US", None, "impl_avg_ticket_usd")
+        assert after[key].estimate == before[key].estimate
+
+    # a single price in the whole model: every other place gets it, its own has nothing to go by
+    only = F.when((F.col("profile_id") == some[0]) & (F.col("country_code") == "US"), F.lit(500).cast("decimal(12,2)"))
+    cells = small.country_data.withColumn("impl_avg_ticket_usd", only)
+    priced = cells.where("impl_avg_ticket_usd is not null").count() > 0
+    rows = [r for r in outlook.estimate_inputs(small.replace(country_data=cells)).collect() if r.field == "impl_avg_ticket_usd"]
+    assert all((r.estimate is None) == (r.value is not None or not priced) for r in rows)
+    assert all(r.estimate == pytest.approx(500, rel=1e-3) for r in rows if r.estimate is not None)
+
+
 def test_market_changes_add_up(spark, world):
     t, model, cells, accepted = world
     state = {c.id: {k: c[k] for k in CELL} | {"country": c.country_code} for c in cells}
