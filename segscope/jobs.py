@@ -538,7 +538,7 @@ def audit_trail(spark, base_dir):
 
 
 def recent_edits(spark, base_dir):
-    return edits.recent_edits(_edit_run(spark, base_dir)[2]["audit"], 50)
+    return edits.recent_edits(_edit_run(spark, base_dir)[2]["accepted"], 50)
 
 
 def edit_quadrant_moves(spark, base_dir):

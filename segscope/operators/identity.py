@@ -12,6 +12,14 @@ def _nonempty(c):
     return F.when(F.col(c) != "", F.col(c))
 
 
+def _catalog_key():
+    """The key to look up in the catalog; profiles without one get a key of their own.
+
+    Null and empty keys match nothing, and as one value they would all go to one task.
+    """
+    return F.when(F.col("kp_segment_id") != "", F.col("kp_segment_id")).otherwise(F.concat(F.lit("\0"), "id")).alias("_key")
+
+
 def resolve_identity(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Display name, catalog status and membership of every profile.
 
@@ -21,7 +29,7 @@ def resolve_identity(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select(
         F.col("segment_id"), F.col("display_name").alias("_cat_name"), F.col("status").alias("_cat_status")
     )
-    j = profiles.join(cat, profiles["kp_segment_id"] == cat["segment_id"], "left")
+    j = profiles.select("id", "display_name", "kp_segment_id", _catalog_key()).join(cat, F.col("_key") == F.col("segment_id"), "left")
     has_key = F.col("kp_segment_id").isNotNull() & (F.col("kp_segment_id") != "")
     return j.select(
         F.col("id"),
@@ -47,7 +55,7 @@ def enrich_from_catalog(profiles: DataFrame, catalog: DataFrame, synced_at) -> D
         "products_developed",
         F.lit(True).alias("_matched"),
     )
-    j = profiles.select("id", "kp_segment_id").join(cat, F.col("kp_segment_id") == F.col("segment_id"), "left")
+    j = profiles.select("id", _catalog_key()).join(cat, F.col("_key") == F.col("segment_id"), "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     empty = F.array().cast("array<string>")
     return j.select(
@@ -91,6 +99,7 @@ def profile_detail(cells: DataFrame, profiles: DataFrame, catalog: DataFrame) ->
     )
     p = profiles.select(
         F.col("id").alias("profile_id"),
+        _catalog_key(),
         "kp_segment_id",
         "preliminary",
         F.array_join("pain_points", "; ").alias("pain_points"),
@@ -99,6 +108,6 @@ def profile_detail(cells: DataFrame, profiles: DataFrame, catalog: DataFrame) ->
     return (
         c.join(p, "profile_id")
         .join(i, "profile_id")
-        .join(enr, F.col("kp_segment_id") == F.col("segment_id"), "left")
-        .drop("segment_id")
+        .join(enr, F.col("_key") == F.col("segment_id"), "left")
+        .drop("segment_id", "_key")
     )

@@ -20,6 +20,14 @@ def with_scopes(df: DataFrame, country_col: str = "country_code") -> DataFrame:
     return df.select("*", F.explode(F.array(F.col(country_col), F.lit(ALL))).alias("scope"))
 
 
+def _mean_to_tenths(total, n):
+    """``total / n`` rounded half up to one decimal.
+
+    Counting in tenths keeps a mean like 2.45 exact; as a double it lies below the half.
+    """
+    return round_half_up((F.col(total) * 10).cast("double") / F.col(n).cast("double")) / 10
+
+
 def weighted_economics(cells: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Per scope and profile with a cell: sites, revenue and site-weighted unit economics.
 
@@ -82,7 +90,7 @@ def rollup_attributes(cells: DataFrame) -> DataFrame:
         "profile_id",
         F.col("brands_low").cast("int").alias("brands_low"),
         F.col("brands_high").cast("int").alias("brands_high"),
-        F.when(F.col("_bms_s") > 0, round_half_up(F.col("_bms_w").cast("double") / F.col("_bms_s").cast("double"), 1)).alias("bms"),
+        F.when(F.col("_bms_s") > 0, _mean_to_tenths("_bms_w", "_bms_s")).alias("bms"),
         F.when(F.col("_sq_s") > 0, round_half_up(F.col("_sq_w").cast("double") / F.col("_sq_s").cast("double")).cast("bigint")).alias("sqft"),
         F.when(F.col("_c_min").isNull(), F.lit(None))
         .when(F.col("_c_min") == F.col("_c_max"), F.col("_c_min"))
@@ -102,7 +110,7 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
         "scope",
         "profile_id",
         *[
-            F.when(F.col(f"_n_{k}") > 0, round_half_up(F.col(f"_s_{k}").cast("double") / F.col(f"_n_{k}"), 1)).alias(k)
+            F.when(F.col(f"_n_{k}") > 0, _mean_to_tenths(f"_s_{k}", f"_n_{k}")).alias(k)
             for k in RATING_INPUTS
         ],
     )
