@@ -18,8 +18,10 @@ characters other than ASCII white space, without punctuation.
 4. The exact edit distance to the best passage around the window decides.
 
 Items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents,
-so memory doesn't grow with the benchmark. Items under ``MIN_WORDS`` words are
-too short to tell a leak and are never reported. Null texts have no words.
+so memory doesn't grow with the benchmark. Items of fewer than five words allow
+no edit, so they are found word for word only. An item of a single word is no
+passage and is never reported. Null texts have no words. An item that occurs
+in several rows of one id is reported for each row; empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from segscope.sources.tables import read_table
 
 SIMILARITY = 0.8
 RECALL = 0.99
-MIN_WORDS = 5
+MIN_WORDS = 2
 BLOCK_ITEMS = 10_000
 SAMPLE = 3
 #: The least share of walk steps at which a passage at the edit limit still agrees with its item, nine times in ten.
