@@ -180,7 +180,8 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS, max_grams: int =
     once = (F.octet_length("a") < F.octet_length("b")) | (F.col("a") < F.col("b"))
     # an edit changes how often two letters occur at most, which is quicker to see than the distance
     alike = F.bit_count(a["letters"].bitwiseXOR(b["letters"])) <= 2
-    return a.join(b, ["gram", "place"]).where(alike & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
+    # Spark takes the grams to be few, as the words are few bytes, and would send them all to every task
+    return a.join(b.hint("merge"), ["gram", "place"]).where(alike & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     links = materialize(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         after = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = links.join(after, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        step = links.join(after.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         step = materialize(step, "forms")
         if step.where("moved").isEmpty():
             return links
@@ -205,14 +206,15 @@ def spelling_variants(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count
     words = materialize(word_counts(docs).where((F.col("n") >= min_count) & (F.length("word") >= min_letters)), "words")
     pairs = near_words(words).distinct()
     pairs = materialize(pairs.union(pairs.select("b", "a")), "near-words")
-    other = words.select(F.col("word").alias("b"), F.col("n").alias("other_n"))
+    # the vocabulary grows with the texts, so no join sends it whole
+    other = words.select(F.col("word").alias("b"), F.col("n").alias("other_n")).hint("merge")
     best = pairs.join(other, "b").groupBy(F.col("a").alias("word")).agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("other_n"), F.col("b"))).alias("best")
     )
     chosen = -F.col("best.col1") >= 2 * F.col("n")
-    rows = words.join(best, "word", "left").select(
+    rows = words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(chosen, F.col("best.b")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(chosen, -F.col("best.col1")).alias("form_n")
     )
     rows = materialize(rows, "variants")
     roots = last_forms(rows.where("form is not null"))
-    return rows.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return rows.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

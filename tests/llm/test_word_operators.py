@@ -40,6 +40,14 @@ def test_near_words_match_brute_force(spark, letters, shortest):
         assert {tuple(sorted(pair)) for pair in found} == expected
 
 
+def test_no_join_sends_the_vocabulary_to_every_task(spark, capsys):
+    # a vocabulary of few bytes has many grams, which Spark can't foresee
+    words = spark.range(1000).select(F.concat(F.lit("word"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("word"))
+    spelling.near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_spelling_variants_follow_the_more_frequent_form(spark, empty):
     rng = random.Random(5)
     words = ["".join(rng.choices("abÀÿ", k=rng.randint(4, 7))) for _ in range(300)]
