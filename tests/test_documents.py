@@ -1,5 +1,6 @@
 """Document parsing, validation, rescaling and market extrapolation on invented documents."""
 
+import pyarrow as pa
 import pytest
 
 from segscope.functions.dims import country_codes
@@ -123,3 +124,11 @@ def test_a_folder_of_files_gives_the_same_rows_as_the_table(spark, data_root, sc
                 f.write(r.body)
     found = documents.document_files(spark, scratch, table.where("listed_pos is not null"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted((tuple(r) for r in rows if not r.file_name.startswith("_")), key=str)
+
+
+def test_documents_are_decoded_a_few_at_a_time():
+    bodies = ["id: a", None, "- no mapping", "id: [", "id: é"]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(5)), "body": bodies})
+    found = list(documents.yaml_decoder(2)(iter([batch])))
+    assert [b.num_rows for b in found] == [2, 2, 1]
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == [(0, '{"id": "a"}'), (1, None), (2, None), (3, None), (4, '{"id": "é"}')]
