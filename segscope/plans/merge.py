@@ -40,17 +40,18 @@ def merged(table: DataFrame, name: str, fresh: DataFrame, winners: DataFrame, ke
     ``_edited`` lists the fields taken from edits, ``_stored`` tells old rows from
     added ones.
     """
+    # Spark can't foresee how much text the documents hold; no side of these joins is small enough to send whole
     own = winners.where(F.col("table_name") == name)
     edited = own.groupBy(F.col("record_id").alias("id")).agg(F.collect_set("field_name").alias("_edited"))
-    j = apply_to_table(table, name, own).join(edited, "id", "left")
-    j = j.join(fresh.select(*key, F.struct(*fields).alias("_new")), key, "left")
+    j = apply_to_table(table, name, own).join(edited.hint("merge"), "id", "left")
+    j = j.join(fresh.select(*key, F.struct(*fields).alias("_new")).hint("merge"), key, "left")
     none = F.array().cast("array<string>")
     j = j.withColumn("_edited", F.coalesce("_edited", none))
     # the edited values are in the columns already
     kept = lambda f: F.array_contains("_edited", f) | F.col("_new").isNull()
     columns = [F.when(kept(c), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) if c in fields else F.col(c) for c in table.columns]
     j = j.select(*columns, F.array_intersect("_edited", F.array(*map(F.lit, fields))).alias("_edited"), F.lit(True).alias("_stored"))
-    added = fresh.join(table.select(*key).distinct(), key, "left_anti")
+    added = fresh.join(table.select(*key).distinct().hint("merge"), key, "left_anti")
     added = added.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(table.schema[c].dataType).alias(c) for c in table.columns], none.alias("_edited"), F.lit(False).alias("_stored"))
     return j.unionByName(added)
 
@@ -72,11 +73,12 @@ def merge_documents(docs: DataFrame, edits: DataFrame, tables: dict[str, DataFra
     passing = t["parsed"].where("status = 'ok'").join(failed, "file_name", "left_anti")
     numbers = shred_cells(passing, as_written=True)
     numbers = numbers.select("profile_id", "country_code", *[rounded(F.col(c), k).alias(c) for c, k in MARKET.items()])
-    cells = t["country_data"].drop(*MARKET).join(numbers, ["profile_id", "country_code"])
+    cells = t["country_data"].drop(*MARKET).join(numbers.hint("merge"), ["profile_id", "country_code"])
     attributes = [c for c in cells.columns if c.startswith(("typical_", "market_", "bms_", "brands_"))]
     country = merged(tables["country_data"], "country_data", cells, winners, ["profile_id", "country_code"], [*MARKET, *attributes])
     # a document may hold countries that the model doesn't know; they add no cells
     country = country.where(F.col("_stored") | F.col("country_code").isin(codes))
+    country = materialize(country, "merged-cells")
     country.drop("_edited", "_stored").write.mode("overwrite").parquet(f"{dest}/country_data")
     profiles = merged(tables["profiles"], "profiles", t["profiles"], winners, ["id"], list(PROFILE_FIELDS))
     profiles.drop("_edited", "_stored").write.mode("overwrite").parquet(f"{dest}/profiles")

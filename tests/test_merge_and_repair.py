@@ -12,7 +12,7 @@ from segscope.operators import quality
 from segscope.operators.edits import apply_edits, field_registry
 from segscope.operators.repair import repair_model
 from segscope.plans.imports import documents_to_tables, export_documents
-from segscope.plans.merge import MARKET, merge_documents
+from segscope.plans.merge import MARKET, merge_documents, merged
 from segscope.session import materialize
 from segscope.sources.documents import ingest_documents, shred_cells
 from segscope.sources.tables import MODEL_TABLES, Tables
@@ -131,3 +131,13 @@ def test_repaired_tables_pass_every_constraint(spark, base, scratch):
                 text = lambda v: None if v is None else str(v)
                 expected |= {(name, r.id, c, "cleared" if new[c] is None else "corrected", text(r[c]), text(new[c])) for c in new if new[c] != r[c]}
     assert {tuple(r) for r in report} == expected and len(report) == len(expected)
+
+
+def test_documents_are_sorted_into_the_tables_and_never_sent_whole(spark, capsys):
+    stored = spark.createDataFrame([("1", "a", "US", 5)], "id string, profile_id string, country_code string, sites_low int")
+    fresh = spark.createDataFrame([("2", "a", "US", 6), ("3", "a", "MX", 7)], stored.schema)
+    winners = spark.createDataFrame([], "table_name string, record_id string, field_name string, value string, seq long, changed_at timestamp")
+    found = merged(stored, "country_data", fresh, winners, ["profile_id", "country_code"], ["sites_low"])
+    assert {(r.id, r.country_code, r.sites_low) for r in found.collect()} == {("1", "US", 6), ("3", "MX", 7)}
+    found.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") >= 3
