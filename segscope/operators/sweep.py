@@ -43,12 +43,10 @@ def sweep(facts: DataFrame, codes: list[str], scenarios: DataFrame, every_mode:
     kinds = views.select(*IMPACT).distinct().select(F.struct(F.lit(0).alias("view_id"), F.lit("").alias("scenario_id"), *IMPACT, *unused).alias("v"))
     facts = facts.withColumn("_views", kinds.agg(F.collect_list("v")).scalar())
     rows = scored_rows(facts, codes, F.col("_views"), ("_views",)).withColumns({"months": F.col("v.months"), "agg_max": F.col("v.agg_max")})
-    rows = rows.select(*IMPACT, "scope", "profile_id", "ord", "impact_dec", "impact_usd", "impl_share", "sub_share", *RATING_INPUTS)
-    part = [*IMPACT, "scope"]
-    # each scenario reads the ranks several times
-    ranked = materialize(bucketed_positions(rows, part, [F.col("impact_dec").asc(), F.col("ord").asc()]), "ranks")
-    most = ranked.where("_pos = _n - 1").select(*part, F.col("impact_usd").alias("_max"))
-    r = ranked.join(most, part).join(views, IMPACT)
+    rows = rows.select(*IMPACT, "scope", "profile_id", "ord", "impact_dec", "impl_share", "sub_share", *RATING_INPUTS)
+    usd = F.col("impact_dec").cast("double")
+    ranked = bucketed_positions(rows, [*IMPACT, "scope"], [F.col("impact_dec").asc(), F.col("ord").asc()], largest=usd)
+    r = ranked.withColumn("impact_usd", usd).join(views, IMPACT)
     r = r.withColumn("impact_score", impact_score(F.col("_pos"), F.col("_n"), F.col("_max"))).withColumn("feasibility", feasibility_expr())
     r = r.withColumn("has_data", has_data()).withColumn("mode", F.col("named"))
     return classified(r.select("scenario_id", "mode", "scope", "profile_id", "impact_usd", "impact_score", "feasibility", "has_data", "v"), ["scenario_id", "mode", "scope"])

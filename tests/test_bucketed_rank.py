@@ -57,3 +57,18 @@ def test_bucketed_rank_profiles_equal_window(spark, data_root):
     a = {(r["scope"], r["profile_id"]): r["rank"] for r in matrix.rank_profiles(base.replace(rank_strategy="window")).collect()}
     b = {(r["scope"], r["profile_id"]): r["rank"] for r in matrix.rank_profiles(base.replace(rank_strategy="buckets")).collect()}
     assert a == b
+
+
+def test_positions_are_read_without_another_shuffle(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from segscope.operators.ranking import bucketed_positions
+
+    rows = spark.range(100).select((F.col("id") % 3).alias("view"), (F.col("id") * 7 % 100).alias("x"))
+    found = bucketed_positions(rows, ["view"], [F.col("x").desc()], buckets=5, largest=F.col("x"))
+    groups = {v: sorted((i * 7 % 100 for i in range(100) if i % 3 == v), reverse=True) for v in range(3)}
+    expected = {(v, x, i, len(xs), xs[0]) for v, xs in groups.items() for i, x in enumerate(xs)}
+    assert {tuple(r) for r in found.select("view", "x", "_pos", "_n", "_max").collect()} == expected
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Exchange hash" not in plan
