@@ -1,7 +1,7 @@
 """Session settings the jobs rely on, and the Parquet lineage cut."""
 
 from segscope import jobs
-from segscope.session import CONSTRAINT_PROPAGATION, materialize
+from segscope.session import CONSTRAINT_PROPAGATION, materialize, prepare
 
 
 def test_job_turns_off_constraint_propagation(spark, data_root):
@@ -21,3 +21,10 @@ def test_materialize_round_trips_rows(spark):
     assert out.schema == df.schema
     assert sorted(out.collect(), key=repr) == sorted(df.collect(), key=repr)
     assert out.rdd.toDebugString().decode().count("ParallelCollectionRDD") == 0
+
+
+def test_long_stages_stay_compiled(spark):
+    """Java doesn't compile methods above 8000 bytes, so Spark must not generate them."""
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    prepare(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
