@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.functions.expressions import RATING_INPUTS, impl_revenue, sub_revenue
-from segscope.operators.edits import FIELD_KEY, apply_to_table, clean_edits, field_registry, validate_edits
+from segscope.functions.expressions import PROJECT_TYPES, RATING_INPUTS, impl_revenue, in_range_or_null, sub_revenue
+from segscope.operators.edits import FIELD_KEY, clean_edits, field_registry, validate_edits
 from segscope.operators.model import CELL_VALUE_COLUMNS
 from segscope.operators.proposals import route
-from segscope.operators.scoring import score_views
+from segscope.operators.ranking import exact_medians, middle_rows
+from segscope.operators.scenarios import DEFAULT
+from segscope.operators.scoring import has_data, scored_rows, view_literals
 from segscope.plans.model import Model
 from segscope.session import materialize
 
 ROW = ("id", "profile_id", "country_code", "updated_at")
+# Stands for the month before the first edit.
+BEFORE = "0001-01-01"
 # Seqs of a record's edits that one task reads in order.
 BUCKET = 1 << 20
 
@@ -39,29 +43,85 @@ def in_force(accepted: DataFrame) -> DataFrame:
     return rows.where("until is null or month < until")
 
 
+def row_versions(table: DataFrame, held: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each row of a table as it stood from the month ``since`` on, until the month ``until``: one version per month that changed it.
+
+    ``held`` is ``in_force`` of the table's edits. ``updated_at`` is the
+    changed_at of the highest-seq edit in force, if there is one.
+    """
+    edit = F.struct("seq", "changed_at", "month", "until", "field_name", "value")
+    edits = held.groupBy(F.col("record_id").alias("id")).agg(F.collect_list(edit).alias("_edits"))
+    x = table.join(edits, "id", "left").withColumn("_edits", F.coalesce("_edits", F.array().cast(edits.schema["_edits"].dataType)))
+    x = x.withColumn("_starts", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(BEFORE).cast("date")), F.transform("_edits", lambda e: e["month"])))))
+    x = x.select("*", F.posexplode("_starts").alias("_at", "since")).withColumn("until", F.get("_starts", F.col("_at") + 1))
+    x = x.withColumn("_edits", F.filter("_edits", lambda e: (e["month"] <= F.col("since")) & (e["until"].isNull() | (F.col("since") < e["until"]))))
+    new = {"updated_at": F.coalesce(F.array_max("_edits")["changed_at"], "updated_at")}
+    value_of = lambda c: F.get(F.filter("_edits", lambda e: e["field_name"] == c), 0)
+    for c in columns:
+        found = value_of(c)
+        new[c] = F.when(found.isNotNull(), found["value"].try_cast(table.schema[c].dataType)).otherwise(F.col(c))
+    return x.withColumns(new).drop("_edits", "_starts", "_at")
+
+
+def monthly_facts(profiles: DataFrame, cells: DataFrame, ratings: DataFrame, codes: list[str], months: Column) -> DataFrame:
+    """``profile_facts`` of every month, from the versions of cells and ratings.
+
+    A profile's versions meet once; its months are made of them in place, so
+    what is shuffled grows with the edits and not with the months.
+    """
+    version = F.struct("updated_at", "id", "since", "until", "value")
+    cells = cells.where(F.col("country_code").isin(codes)).withColumn("value", F.struct(*CELL_VALUE_COLUMNS)).select("profile_id", "country_code", version.alias("cell"))
+    ratings = ratings.where(F.col("country_code").isin(codes) & F.col("project_type").isin(*PROJECT_TYPES)).withColumn("value", F.struct(*[in_range_or_null(k, 1, 7).alias(k) for k in RATING_INPUTS]))
+    ratings = ratings.select("profile_id", "country_code", "project_type", version.alias("rate"))
+    u = profiles.select(F.col("id").alias("profile_id"), "ord", F.lit(True).alias("known"))
+    u = u.unionByName(cells, allowMissingColumns=True).unionByName(ratings, allowMissingColumns=True)
+    lists = {}
+    for i, code in enumerate(codes):
+        here = F.col("country_code") == code
+        lists[f"cell_{i}"] = F.collect_list(F.when(here, F.col("cell")))
+        for t in PROJECT_TYPES:
+            lists[f"rate_{i}_{t}"] = F.collect_list(F.when(here & (F.col("project_type") == t), F.col("rate")))
+    x = u.groupBy("profile_id").agg(F.max("ord").alias("ord"), F.max("known").alias("known"), *[v.alias(k) for k, v in lists.items()]).where("known")
+    x = x.withColumn("month", F.explode(months))
+    now = lambda v: (v["since"] <= F.col("month")) & (v["until"].isNull() | (F.col("month") < v["until"]))
+    return x.select("month", "profile_id", "ord", *[F.array_max(F.filter(k, now))["value"].alias(k) for k in lists])
+
+
 def quadrant_history(model: Model, edits: DataFrame) -> DataFrame:
     """Each profile's moves between quadrants from month to month, from the unedited tables on.
 
-    All months are scored in one pass: they are versions of the model that share
-    every scan, shuffle and ranking.
+    The default scenario scores impact by rank and splits at the medians. So a
+    profile has a high impact if it doesn't rank below the middle one of those
+    that can be placed, and no month's profiles need to be sorted.
     """
     tables = {"country_data": model.country_data.select(*ROW, *CELL_VALUE_COLUMNS), "feasibility": model.feasibility.select(*ROW, "project_type", *RATING_INPUTS)}
     accepted = accepted_edits(edits, tables)
     # Calendar months: a few hundred at most, whatever the feed's size.
     months = sorted(r.month for r in accepted.select("month").distinct().collect())
-    every = F.array(*[F.lit(m) for m in months]).cast("array<date>")
-    before = F.lit("0001-01-01").cast("date")
-    held = in_force(accepted).withColumn("month", F.explode(F.filter(every, lambda m: (m >= F.col("month")) & (F.col("until").isNull() | (m < F.col("until"))))))
-    held = held.withColumn("value", F.when(F.col("field_name").isin(*CELL_VALUE_COLUMNS, *RATING_INPUTS), F.col("value")))
-
-    def versions(table: DataFrame) -> DataFrame:
-        return table.withColumn("month", F.explode(F.concat(F.array(before), every)))
-
-    edited = {n: apply_to_table(versions(t), n, held, ("month",), F.max_by("changed_at", "seq")) for n, t in tables.items()}
-    scored = score_views(versions(model.profiles.select("id", "ord")), edited["country_data"], edited["feasibility"], model.codes, by=("month",))
-    order = Window.partitionBy("scope", "profile_id").orderBy("month")
-    moves = scored.select("month", "scope", "profile_id", F.lag("quadrant").over(order).alias("old_quadrant"), F.col("quadrant").alias("new_quadrant"))
-    return moves.where((F.col("month") > before) & ~F.col("old_quadrant").eqNullSafe(F.col("new_quadrant")))
+    held = in_force(accepted)
+    cells, ratings = (row_versions(tables[n], held.where(F.col("table_name") == n), c) for n, c in (("country_data", CELL_VALUE_COLUMNS), ("feasibility", RATING_INPUTS)))
+    every = F.array(F.lit(BEFORE).cast("date"), *[F.lit(m) for m in months])
+    facts = monthly_facts(model.profiles, cells, ratings, model.codes, every)
+    scored = scored_rows(facts, model.codes, view_literals([DEFAULT], None), ("month",))
+    score = F.struct("month", F.when(has_data(), F.struct("impact_dec", "feasibility")).alias("score"))
+    scores = materialize(scored.groupBy("profile_id", "scope", "ord").agg(F.collect_list(score).alias("months")), "scores")
+
+    placed = scores.select("scope", "ord", F.inline("months")).where("score is not null").select("scope", "ord", "month", "score.*")
+    part = ["scope", "month"]
+    limits = middle_rows(placed, part, "impact_dec", "ord").join(exact_medians(placed, part, ["feasibility"]), part)
+    limits = limits.groupBy("scope").agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct("middle", "feasibility_median")))).alias("limits"))
+
+    def quadrant(m: Column) -> Column:
+        limit, score = F.col("limits")[m["month"]], m["score"]
+        high = F.struct(score["impact_dec"].alias("impact_dec"), F.col("ord").alias("ord")) >= limit["middle"]
+        feasible = score["feasibility"] >= limit["feasibility_median"]
+        label = F.when(high & feasible, DEFAULT.label_hh).when(high, DEFAULT.label_hl).when(feasible, DEFAULT.label_lh).otherwise(DEFAULT.label_ll)
+        return F.struct(m["month"].alias("month"), F.when(score.isNotNull(), label).alias("quadrant"))
+
+    x = scores.join(materialize(limits, "limits"), "scope", "left").select("scope", "profile_id", F.array_sort(F.transform("months", quadrant)).alias("q"))
+    moves = F.transform("q", lambda m, i: F.struct(m["month"].alias("month"), F.get("q", i - 1)["quadrant"].alias("old_quadrant"), m["quadrant"].alias("new_quadrant")))
+    x = x.select("scope", "profile_id", F.inline(moves)).where((F.col("month") > F.lit(BEFORE).cast("date")) & ~F.col("old_quadrant").eqNullSafe(F.col("new_quadrant")))
+    return x.select("month", "scope", "profile_id", "old_quadrant", "new_quadrant")
 
 
 def _usd(value: dict[str, Column]) -> Column:
