@@ -6,11 +6,13 @@ if the page marks an article or a main part, its text is the result, also where
 that part lies in such a container. Names count as a whole: ``sidebar`` is a
 sidebar, ``has-sidebar`` isn't.
 
-Pages without such a mark are compared with the page of the nearest URL on
-their host: both pages' text lines are aligned by their longest common
-subsequence, and shared lines, which the site repeats, are deleted. A page
-whose lines are all shared is a copy of its neighbour and is kept whole.
-(Marked pages aren't compared: copies on a host would lose their article.)
+Every page is then compared with the page of the nearest URL on its host, marked
+ones with marked ones: both pages' text lines are aligned by their longest
+common subsequence. Without a mark, shared lines are what the site repeats and
+are deleted. A page whose lines are all shared is a copy of its neighbour and is
+kept whole. Two articles may well have a sentence in common, so in a marked part
+a shared line is deleted only as a notice of the site: if nearly all different
+articles of the host share it with a neighbour that is otherwise another text.
 
 Null and empty pages have an empty text. Unclosed tags end
 where HTML ends them, at the latest with the page. Pages
@@ -26,7 +28,7 @@ from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.operators.ranking import bucketed_positions
@@ -54,6 +56,9 @@ SIBLINGS = {
     "tr": (("tr",), ("table",)),
 }
 CELLS = frozenset("table td th caption".split())
+#: A line is a site's notice if at least this share of its articles, and so many of them, repeat it.
+NOTICE_SHARE = 0.9
+NOTICE_ARTICLES = 20
 _NAMES = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 COMMENTS = re.compile(r"(?:post-|user-)?comments?(?:-(?:area|list|section|body|wrapper|container))?|disqus(?:_thread)?|replies|respond", re.I)
 #: Whole names (class, id or role) of something other than the main text.
@@ -198,6 +203,45 @@ def own_lines(lines: list[str], neighbour: list[str] | None) -> list[str]:
     return lines if len(shared) == len(lines) else [x for i, x in enumerate(lines) if i not in shared]
 
 
+def _host(url: Column) -> Column:
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[^/]*//)?([^/?#]*)", 1)
+
+
+def with_neighbours(pages: DataFrame) -> DataFrame:
+    """Rows of ``pages`` (page_id, url, lines) with their host and ``neighbour``, the lines of the page beside them there."""
+    url = F.coalesce("url", F.lit(""))
+    path = F.regexp_extract(url, r"^(?:[^/]*//)?[^/?#]*([^?#]*)", 1)
+    placed = materialize(bucketed_positions(pages.withColumn("host", _host(F.col("url"))), ["host"], [path, url, F.col("page_id")]), "page-order")
+    # the neighbour is the page before; the first page of a host takes the second
+    before = placed.select("host", (F.col("_pos") + 1).alias("_pos"), F.col("lines").alias("neighbour"))
+    second = placed.where("_pos = 1").select("host", F.lit(0).cast(placed.schema["_pos"].dataType).alias("_pos"), F.col("lines").alias("neighbour"))
+    return placed.join(before.union(second), ["host", "_pos"], "left").select("page_id", "url", "host", "lines", "neighbour")
+
+
+def site_notices(articles: DataFrame) -> DataFrame:
+    """(host, notices): hashes of the lines that nearly all different articles of a host repeat.
+
+    ``articles`` has page_id, url and lines. Copies of an article count once, and
+    what near copies have in common doesn't count.
+    """
+
+    def compare(batches):
+        for b in batches:
+            shared = []
+            for lines, neighbour in zip(b["lines"].to_pylist(), b["neighbour"].to_pylist()):
+                places = common_lines(lines, neighbour or [])
+                shared.append([lines[i] for i in places] if 2 * len(places) <= len(lines) else [])
+            yield pa.RecordBatch.from_arrays([b["host"], b["article"], pa.array(shared, pa.list_(pa.int64()))], ["host", "article", "shared"])
+
+    hashed = articles.where("size(lines) > 0").select("page_id", "url", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"))
+    paired = with_neighbours(hashed).select("host", F.xxhash64("lines").alias("article"), "lines", "neighbour")
+    compared = materialize(paired.mapInArrow(compare, "host string, article long, shared array<long>"), "shared-lines")
+    sizes = compared.select("host", "article").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("articles"))
+    repeated = compared.select("host", "article", F.explode("shared").alias("line")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    notices = repeated.where(F.col("n") >= NOTICE_ARTICLES).join(sizes, "host").where(F.col("n") >= NOTICE_SHARE * F.col("articles"))
+    return notices.groupBy("host").agg(F.collect_list("line").alias("notices"))
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html)."""
 
@@ -205,32 +249,30 @@ def extract(pages: DataFrame) -> DataFrame:
         for b in batches:
             found = [lines_of(h.as_py() or "") for h in b["html"]]
             yield pa.RecordBatch.from_arrays(
-                [b["page_id"], b["url"], pa.array([" ".join(x) if done or not x else None for done, x in found], pa.string()), pa.array([[] if done else x for done, x in found], pa.list_(pa.string()))],
-                ["page_id", "url", "text", "lines"],
+                [b["page_id"], b["url"], pa.array([done or not x for done, x in found], pa.bool_()), pa.array([x for _, x in found], pa.list_(pa.string()))],
+                ["page_id", "url", "marked", "lines"],
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    parsed = materialize(pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {kind}, url string, text string, lines array<string>"), "pages")
-    done = parsed.where("text is not null").select("page_id", "url", "text")
+    parsed = materialize(pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {kind}, url string, marked boolean, lines array<string>"), "pages")
 
-    url = F.coalesce("url", F.lit(""))
-    parts = parsed.where("text is null").select(
-        "page_id", "url", "lines", F.regexp_extract(url, r"^(?:[^/]*//)?([^/?#]*)", 1).alias("host"), F.regexp_extract(url, r"^(?:[^/]*//)?[^/?#]*([^?#]*)", 1).alias("path")
-    )
-    if parts.isEmpty():
-        return done
-    placed = materialize(bucketed_positions(parts, ["host"], [F.col("path"), F.coalesce("url", F.lit("")), F.col("page_id")]), "page-order")
-    # the neighbour is the page before; the first page of a host takes the second
-    before = placed.select("host", (F.col("_pos") + 1).alias("_pos"), F.col("lines").alias("neighbour"))
-    second = placed.where("_pos = 1").select("host", F.lit(0).cast(placed.schema["_pos"].dataType).alias("_pos"), F.col("lines").alias("neighbour"))
-    paired = placed.join(before.union(second), ["host", "_pos"], "left").select("page_id", "url", "lines", "neighbour")
+    articles = parsed.where("marked").select("page_id", "url", "lines")
+    # written, so that Spark knows how few they are and sends them to the articles
+    notices = materialize(site_notices(articles), "notices")
+    articles = articles.withColumn("host", _host(F.col("url"))).join(notices, "host", "left")
+    own = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("notices", F.xxhash64(x)), F.lit(False)))
+    articles = articles.select("page_id", "url", F.array_join(F.when(F.size(own) > 0, own).otherwise(F.col("lines")), " ").alias("text"))
 
     def compare(batches):
         for b in batches:
             texts = [" ".join(own_lines(a, n)) for a, n in zip(b["lines"].to_pylist(), b["neighbour"].to_pylist())]
             yield pa.RecordBatch.from_arrays([b["page_id"], b["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return done.union(paired.mapInArrow(compare, f"page_id {kind}, url string, text string"))
+    others = parsed.where("not marked").select("page_id", "url", "lines")
+    if others.isEmpty():
+        return articles
+    others = with_neighbours(others).select("page_id", "url", "lines", "neighbour")
+    return articles.union(others.mapInArrow(compare, f"page_id {kind}, url string, text string"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
