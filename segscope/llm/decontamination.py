@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscope.session import map_batches
 from segscope.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -187,7 +188,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
     found = docs.sparkSession.createDataFrame([], schema)
     items = benchmark.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("binary")).distinct().toLocalIterator()
     while block := [(r[0], bytes(r[1])) for r in islice(items, BLOCK_ITEMS)]:
-        found = found.union(rows.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(sorted(block)), similarity, recall), schema))
+        found = found.union(map_batches(rows, _search(docs.sparkSession.sparkContext.broadcast(sorted(block)), similarity, recall), schema))
     return found
 
 

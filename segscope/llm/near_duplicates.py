@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.llm.components import smallest_reachable
-from segscope.session import materialize
+from segscope.session import map_batches, materialize
 from segscope.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "fp"])
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fp long")
+    return map_batches(rows, hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fp long")
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:

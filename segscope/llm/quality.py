@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscope.session import map_batches
 from segscope.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 16
@@ -116,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("n_char
                 "quality": b["quality"],
             })
 
-    found = rows.mapInArrow(features, "doc_id string, ids binary, n_words int, quality int").collect()
+    found = map_batches(rows, features, "doc_id string, ids binary, n_words int, quality int").collect()
     found.sort(key=lambda r: (r.doc_id, bytes(r.ids)))
     model = FactorisationMachine(WORD_BUCKETS + BINS * (STATISTICS + len(metadata)))
     if not found:
@@ -129,17 +130,20 @@ def score(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...
     """The columns ``keep`` of every row of ``docs``, and ``score`` in 0..1, higher for better texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"k{i}" for i in range(len(keep))]
-    rows = docs.select(*[F.col(c).alias(k) for c, k in zip(keep, names)], F.col("text").cast("binary").alias("text"), *[F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)])
+    # a text that is kept goes to the workers once
+    at = names[keep.index("text")] if "text" in keep else "text"
+    texts = [] if "text" in keep else [F.col("text").cast("binary").alias("text")]
+    rows = docs.select(*[F.col(c).alias(k) for c, k in zip(keep, names)], *texts, *[F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)])
 
     def scored(batches):
         machine = shared.value
         for b in batches:
             meta = list(zip(*[b[f"m{i}"].to_pylist() for i in range(len(metadata))])) or [()] * b.num_rows
-            scores = [machine.score(*encode(t.as_py(), m)) for t, m in zip(b["text"], meta)]
+            scores = [machine.score(*encode(t.as_py(), m)) for t, m in zip(b[at].cast(pa.binary()), meta)]
             yield pa.RecordBatch.from_arrays([*[b[k] for k in names], pa.array(scores, pa.float64())], [*names, "score"])
 
     schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in names)
-    out = rows.mapInArrow(scored, f"{schema}, score double")
+    out = map_batches(rows, scored, f"{schema}, score double")
     return out.select(*[F.col(k).alias(c) for c, k in zip(keep, names)], "score")
 
 

@@ -32,12 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.llm.perfect_hash import PerfectHash
-from segscope.session import materialize, work_dir
+from segscope.session import map_batches, materialize, work_dir
 from segscope.sources.tables import read_table
 
 END_ID = 1
 KEYS_PER_INDEX = 1_000_000
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 _TAIL = b".,;:!?#$%&*)"
 
 
@@ -150,7 +150,7 @@ def write(docs: DataFrame, tokenizer_json: str, folder: str) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    entries = materialize(rows.mapInArrow(shard, "doc_id long, copy long, shard int, file string, offset long, count long"), "token-entries")
+    entries = materialize(map_batches(rows, shard, "doc_id long, copy long, shard int, file string, offset long, count long"), "token-entries")
 
     shards = entries.groupBy("shard", "file").agg(F.sum("count").alias("ids"), F.count(F.lit(1)).alias("keys")).orderBy("shard").collect()
     parts = max(1, -(-sum(s["keys"] for s in shards) // KEYS_PER_INDEX))
