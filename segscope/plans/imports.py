@@ -15,6 +15,7 @@ from segscope.functions.expressions import RATING_INPUTS
 from segscope.operators.edits import FIELDS
 from segscope.operators.reshape import backfill_attributes, fan_out_ratings, insert_missing, rescale_ratings, rubric_seed
 from segscope.operators.quality import validate_documents
+from segscope.session import materialize
 from segscope.sources.documents import (
     document_profiles,
     legacy_ratings,
@@ -45,9 +46,12 @@ def empty_audit_log(spark: SparkSession) -> DataFrame:
 
 
 def documents_to_tables(profile_docs: DataFrame, codes: list[str], as_of: str) -> dict[str, DataFrame]:
-    """Current-shape tables built from the listed documents that pass validation."""
+    """Current-shape tables built from the listed documents that pass validation.
+
+    The violations are written once, as each of the tables leaves out the documents that have any.
+    """
     parsed = parse_documents(profile_docs)
-    violations = validate_documents(parsed, codes)
+    violations = materialize(validate_documents(parsed, codes), "violations")
     passing = parsed.where(F.col("status") == "ok").join(
         violations.select(F.col("record_key").alias("file_name")).distinct(), "file_name", "left_anti"
     )

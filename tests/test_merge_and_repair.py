@@ -141,3 +141,12 @@ def test_documents_are_sorted_into_the_tables_and_never_sent_whole(spark, capsys
     assert {(r.id, r.country_code, r.sites_low) for r in found.collect()} == {("1", "US", 6), ("3", "MX", 7)}
     found.explain()
     assert capsys.readouterr().out.count("SortMergeJoin") >= 3
+
+
+def test_tables_of_documents_do_not_repeat_the_validation(spark, capsys):
+    bad = yaml.safe_dump({"id": "other", "display_name": "P"})  # made up: the id isn't the file's name
+    docs = spark.createDataFrame([("p.yml", 0, bad)], "file_name string, listed_pos long, body string")
+    found = documents_to_tables(docs, CODES, "2026-12-31 00:00:00")
+    assert found["profiles"].count() == 0 and found["violations"].where("rule = 'id_matches_file'").count() == 1
+    found["profiles"].explain()
+    assert "Generate" not in capsys.readouterr().out
