@@ -1,6 +1,7 @@
 """The edit stream equals the batch edit run, whatever the batch split and restarts."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,3 +86,18 @@ def test_registered_jobs_resume_from_their_destination(spark, data_root, scratch
         assert rows(job.snapshot(name)) == rows(batch[name])
     after = Model(batch["profiles"], batch["country_data"], batch["feasibility"], country_codes(t.countries))
     assert rows(found["matrix"]) == rows(matrix.priority_matrix(after).select(found["matrix"].columns))
+
+
+def test_a_batch_writes_only_the_fields_it_edits(spark, data_root, scratch):
+    """Two made-up edits of one profile arrive one after the other, the second with an older time."""
+    t = Tables(spark, f"{data_root}/sf0.001")
+    who = t.profiles.first()["id"]
+    job = EditStreamJob(spark, {n: t[n] for n in edits.EDITABLE_TABLES}, [], f"{scratch}/out", publish_matrix=False)
+    for seq, day, field, value in ((1, 9, "display_name", "New name"), (2, 5, "kp_segment_id", "seg_1")):
+        row = (seq, datetime(2030, 1, day), "tester", "profiles", who, field, value)
+        spark.createDataFrame([row], t.edits.schema).write.mode("append").parquet(f"{scratch}/feed")
+        job.run(edit_stream(spark, f"{scratch}/feed", t.edits.schema), f"{scratch}/ckpt")
+    written = spark.read.parquet(f"{scratch}/out/state").select("batch_id", "field_name", "value").collect()
+    assert sorted(map(tuple, written)) == [(0, "display_name", "New name"), (1, "kp_segment_id", "seg_1")]
+    now = job.snapshot("profiles").where(f"id = '{who}'").first()
+    assert (now["display_name"], now["kp_segment_id"], now["updated_at"]) == ("New name", "seg_1", datetime(2030, 1, 9))
